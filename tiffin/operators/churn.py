@@ -442,3 +442,274 @@ __all__ = [
     "restaurant_churn_exposure",
     "win_backs",
 ]
+
+
+# Reference SQL (DuckDB, over tables registered under their names) stating what the churn
+# queries return.  Percentages use exact integer arithmetic:
+# round(100 * a / b, 1) = ((2000 * a + b) // (2 * b)) / 10 for non-negative counts.
+
+_DELIVERED_DAYS_CTE = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date FROM food_orders
+  WHERE order_status = 'Delivered'
+),
+recency AS (
+  SELECT customer_id, max(order_date) AS last_order_date, count(*) AS total_orders,
+         CAST(date_diff('day', max(order_date), DATE '2025-01-01') AS INTEGER) AS days_since_last_order
+  FROM d GROUP BY customer_id
+)
+"""
+
+_CLASS = """CASE WHEN {d} <= 30 THEN 'Active' WHEN {d} <= 60 THEN 'At Risk'
+     WHEN {d} <= 120 THEN 'Lapsing' ELSE 'Churned' END"""
+
+
+def _pct_sql(a: str, b: str) -> str:
+    return (
+        f"CAST(CAST((2000 * ({a}) + ({b})) // (2 * ({b})) AS DECIMAL(38, 0)) * 0.1 "
+        "AS DECIMAL(5, 1))"
+    )
+
+
+ORDER_SEQUENCE_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, order_value FROM food_orders
+  WHERE order_status = 'Delivered'
+)
+SELECT order_id, customer_id, order_date, order_value,
+       lag(order_date) OVER w AS prev_order_date,
+       lead(order_date) OVER w AS next_order_date,
+       CAST(row_number() OVER w AS INTEGER) AS order_seq,
+       count(*) OVER (PARTITION BY customer_id) AS total_orders
+FROM d
+WINDOW w AS (PARTITION BY customer_id
+             ORDER BY order_date ASC NULLS FIRST, order_id, order_value ASC NULLS FIRST)
+"""
+
+ORDER_GAP_EVENTS_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, order_value FROM food_orders
+  WHERE order_status = 'Delivered'
+),
+s AS (
+  SELECT customer_id, order_date,
+         lag(order_date) OVER w AS prev_order_date,
+         lead(order_date) OVER w AS next_order_date,
+         count(*) OVER (PARTITION BY customer_id) AS total_orders
+  FROM d
+  WINDOW w AS (PARTITION BY customer_id
+               ORDER BY order_date ASC NULLS FIRST, order_id, order_value ASC NULLS FIRST)
+)
+SELECT customer_id, order_date, prev_order_date, next_order_date,
+       CAST(date_diff('day', prev_order_date, order_date) AS INTEGER) AS days_since_last_order,
+       CAST(date_diff('day', order_date, next_order_date) AS INTEGER) AS days_to_next_order,
+       total_orders,
+       CASE WHEN date_diff('day', prev_order_date, order_date) > 60 THEN 'Long Gap — Returning User'
+            WHEN prev_order_date IS NULL THEN 'First Order'
+            ELSE 'Regular Order' END AS order_event_type
+FROM s
+"""
+
+CUSTOMER_RECENCY_SQL = _DELIVERED_DAYS_CTE + """
+SELECT customer_id, last_order_date, total_orders, days_since_last_order FROM recency
+"""
+
+CHURN_STATUS_SQL = _DELIVERED_DAYS_CTE + """
+SELECT r.customer_id, c.username, c.city_area, r.last_order_date, r.total_orders,
+       r.days_since_last_order,
+       CASE WHEN r.days_since_last_order <= 30 THEN '🟢 Active'
+            WHEN r.days_since_last_order <= 60 THEN '🟡 At Risk'
+            WHEN r.days_since_last_order <= 120 THEN '🟠 Lapsing'
+            ELSE '🔴 Churned' END AS churn_status
+FROM recency AS r JOIN diners AS c ON c.customer_id = r.customer_id
+ORDER BY r.days_since_last_order DESC NULLS LAST, r.customer_id
+"""
+
+CHURN_SUMMARY_SQL = _DELIVERED_DAYS_CTE + f"""
+, k AS (SELECT {_CLASS.format(d="days_since_last_order")} AS churn_status FROM recency),
+g AS (SELECT churn_status, count(*) AS customer_count FROM k GROUP BY churn_status)
+SELECT churn_status, customer_count,
+       {_pct_sql("customer_count", "sum(customer_count) OVER ()")} AS pct_of_total
+FROM g
+ORDER BY CASE churn_status WHEN 'Active' THEN 1 WHEN 'At Risk' THEN 2 WHEN 'Lapsing' THEN 3 ELSE 4 END
+"""
+
+WIN_BACKS_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date FROM food_orders
+  WHERE order_status = 'Delivered'
+),
+s AS (
+  SELECT customer_id, order_date,
+         lag(order_date) OVER (PARTITION BY customer_id
+                               ORDER BY order_date ASC NULLS FIRST, order_id) AS prev
+  FROM d
+)
+SELECT customer_id, order_date AS return_date, prev AS last_order_before_gap,
+       CAST(date_diff('day', prev, order_date) AS INTEGER) AS gap_days
+FROM s WHERE date_diff('day', prev, order_date) > 60
+ORDER BY gap_days DESC, customer_id ASC NULLS FIRST, return_date
+LIMIT 10
+"""
+
+GAP_LENGTH_DISTRIBUTION_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date FROM food_orders
+  WHERE order_status = 'Delivered'
+),
+s AS (
+  SELECT customer_id, order_date,
+         lag(order_date) OVER (PARTITION BY customer_id
+                               ORDER BY order_date ASC NULLS FIRST, order_id) AS prev
+  FROM d
+),
+g AS (
+  SELECT customer_id, date_diff('day', prev, order_date) AS gap FROM s
+  WHERE prev IS NOT NULL AND order_date IS NOT NULL
+)
+SELECT CAST(least(360, 30 * floor(gap / 30)) AS INTEGER) AS band_start,
+       count(*) AS gaps,
+       count(*) FILTER (WHERE gap > 60) AS long_gaps,
+       count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS customers
+FROM g GROUP BY 1
+"""
+
+CHURN_STATUS_BY_AREA_SQL = _DELIVERED_DAYS_CTE + f"""
+, k AS (
+  SELECT c.city_area, {_CLASS.format(d="r.days_since_last_order")} AS churn_status
+  FROM recency AS r JOIN diners AS c ON c.customer_id = r.customer_id
+),
+g AS (SELECT city_area, churn_status, count(*) AS customer_count FROM k GROUP BY 1, 2)
+SELECT city_area, churn_status, customer_count,
+       {_pct_sql("customer_count", "sum(customer_count) OVER (PARTITION BY city_area)")} AS pct_of_area
+FROM g
+"""
+
+CHURN_STATUS_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date FROM food_orders
+  WHERE order_status = 'Delivered' AND order_date IS NOT NULL
+),
+snaps AS (
+  SELECT CAST(s AS DATE) AS snapshot_date
+  FROM generate_series(TIMESTAMP '2023-02-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) AS t(s)
+),
+last AS (
+  SELECT snapshot_date, customer_id, max(order_date) AS last_date
+  FROM snaps JOIN d ON d.order_date < snaps.snapshot_date
+  GROUP BY snapshot_date, customer_id
+)
+SELECT snapshot_date, {_CLASS.format(d="date_diff('day', last_date, snapshot_date)")} AS churn_status,
+       count(*) AS customer_count
+FROM last GROUP BY 1, 2
+"""
+
+FIRST_ORDER_EXPERIENCE_RETENTION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, delivery_time_mins FROM food_orders
+  WHERE order_status = 'Delivered' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY order_date, order_id, delivery_time_mins NULLS FIRST) AS rn
+  FROM d
+),
+f AS (SELECT customer_id, order_date AS d0, delivery_time_mins AS mins FROM ranked WHERE rn = 1),
+back AS (
+  SELECT DISTINCT f.customer_id FROM f JOIN d ON d.customer_id = f.customer_id
+  WHERE date_diff('day', f.d0, d.order_date) BETWEEN 1 AND 90
+),
+b AS (
+  SELECT CASE WHEN mins <= 25 THEN '≤25 mins' WHEN mins <= 35 THEN '26–35 mins'
+              WHEN mins <= 45 THEN '36–45 mins' WHEN mins <= 55 THEN '46–55 mins'
+              ELSE '55+ mins' END AS first_delivery_bucket,
+         back.customer_id IS NOT NULL AS returned
+  FROM f LEFT JOIN back USING (customer_id)
+),
+g AS (
+  SELECT first_delivery_bucket, count(*) AS customers, count(*) FILTER (WHERE returned) AS returned_90d
+  FROM b GROUP BY 1
+)
+SELECT first_delivery_bucket, customers, returned_90d,
+       {_pct_sql("returned_90d", "customers")} AS return_pct
+FROM g
+"""
+
+RATING_BAND_CHURN_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, rating FROM food_orders
+  WHERE order_status = 'Delivered' AND customer_id IS NOT NULL
+),
+per AS (
+  SELECT customer_id, max(order_date) AS last_date, sum(rating) AS rsum, count(rating) AS rn
+  FROM d GROUP BY customer_id
+),
+k AS (
+  SELECT CASE WHEN rn = 0 THEN 'unrated' WHEN rsum < 2.5 * rn THEN 'low'
+              WHEN rsum < 3.5 * rn THEN 'mid' WHEN rsum < 4.5 * rn THEN 'good' ELSE 'top' END
+           AS rating_band,
+         {_CLASS.format(d="date_diff('day', last_date, DATE '2025-01-01')")} AS churn_status
+  FROM per
+),
+g AS (SELECT rating_band, churn_status, count(*) AS customers FROM k GROUP BY 1, 2)
+SELECT rating_band, churn_status, customers,
+       {_pct_sql("customers", "sum(customers) OVER (PARTITION BY rating_band)")} AS pct_of_band
+FROM g
+"""
+
+CANCELLATION_CHURN_LINK_SQL = _DELIVERED_DAYS_CTE + f"""
+, c AS (
+  SELECT DISTINCT customer_id FROM food_orders
+  WHERE order_status = 'Cancelled' AND customer_id IS NOT NULL
+),
+k AS (
+  SELECT c.customer_id IS NOT NULL AS had_cancellation, r.days_since_last_order
+  FROM recency AS r LEFT JOIN c USING (customer_id) WHERE r.customer_id IS NOT NULL
+),
+g AS (
+  SELECT had_cancellation, count(*) AS customers,
+         count(*) FILTER (WHERE days_since_last_order > 120) AS churned
+  FROM k GROUP BY 1
+)
+SELECT had_cancellation, customers, churned, {_pct_sql("churned", "customers")} AS churn_pct FROM g
+"""
+
+RESTAURANT_CHURN_EXPOSURE_SQL = _DELIVERED_DAYS_CTE + f"""
+, p AS (
+  SELECT DISTINCT restaurant_name, customer_id FROM food_orders
+  WHERE restaurant_name IS NOT NULL AND customer_id IS NOT NULL
+),
+g AS (
+  SELECT p.restaurant_name, count(*) AS customers,
+         count(*) FILTER (WHERE r.days_since_last_order > 120) AS churned_customers
+  FROM p JOIN recency AS r USING (customer_id) GROUP BY 1
+)
+SELECT restaurant_name, customers, churned_customers,
+       {_pct_sql("churned_customers", "customers")} AS churn_pct
+FROM g WHERE customers >= 20
+"""
+
+AREA_DELIVERY_BUCKETS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, delivery_time_mins, rating, order_status FROM food_orders
+  WHERE order_status = 'Delivered' AND rating IS NOT NULL
+),
+k AS (
+  SELECT c.city_area,
+         CASE WHEN d.delivery_time_mins <= 25 THEN '≤25 mins'
+              WHEN d.delivery_time_mins <= 35 THEN '26–35 mins'
+              WHEN d.delivery_time_mins <= 45 THEN '36–45 mins'
+              WHEN d.delivery_time_mins <= 55 THEN '46–55 mins' ELSE '55+ mins' END AS delivery_bucket,
+         d.rating
+  FROM d JOIN diners AS c ON c.customer_id = d.customer_id
+),
+g AS (
+  SELECT city_area, delivery_bucket, count(*) AS total_orders,
+         count(*) FILTER (WHERE rating < 3.5) AS low_rating_orders
+  FROM k GROUP BY 1, 2
+)
+SELECT city_area, delivery_bucket, total_orders, low_rating_orders,
+       {_pct_sql("low_rating_orders", "total_orders")} AS pct_low_ratings,
+       {_pct_sql("total_orders", "sum(total_orders) OVER (PARTITION BY city_area)")} AS share_of_area
+FROM g
+"""

@@ -278,3 +278,133 @@ def approx_cohort_retention(
         "cohort_size",
         (F.col("active_customers") * 100.0 / F.col("cohort_size")).alias("retention_pct"),
     )
+
+
+# Reference SQL (DuckDB, over tables registered under their names) stating what the cohort
+# queries return.  DuckDB divides decimals in floating point, so rounded percentages are
+# written as exact integer arithmetic: round(100 * a / b, 1) = ((2000 * a + b) // (2 * b)) / 10.
+
+_ACTIVITY_CTE = """
+WITH r AS (
+  SELECT DISTINCT order_id, customer_id, order_date FROM food_orders
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(order_date) AS d0 FROM r GROUP BY customer_id),
+o AS (
+  SELECT r.customer_id, strftime(f.d0, '%Y-%m') AS cohort_month,
+         CAST(12 * (year(r.order_date) - year(f.d0)) + month(r.order_date) - month(f.d0)
+              - CASE WHEN day(r.order_date) < day(f.d0) THEN 1 ELSE 0 END AS INTEGER) AS month_number
+  FROM r JOIN f USING (customer_id)
+),
+c AS (
+  SELECT cohort_month, month_number, count(DISTINCT customer_id) AS active_customers
+  FROM o GROUP BY cohort_month, month_number
+),
+activity AS (
+  SELECT c.cohort_month, c.month_number, c.active_customers, s.active_customers AS cohort_size
+  FROM c JOIN c AS s ON s.cohort_month = c.cohort_month AND s.month_number = 0
+)
+"""
+
+COHORT_ASSIGNMENT_SQL = """
+SELECT customer_id, min(order_date) AS first_order_date,
+       strftime(min(order_date), '%Y-%m') AS cohort_month
+FROM food_orders GROUP BY customer_id
+"""
+
+ORDER_MONTH_OFFSETS_SQL = _ACTIVITY_CTE + """
+SELECT customer_id, cohort_month, month_number FROM o
+"""
+
+COHORT_ACTIVITY_SQL = _ACTIVITY_CTE + """
+SELECT cohort_month, month_number, active_customers, cohort_size FROM activity
+"""
+
+COHORT_RETENTION_SQL = _ACTIVITY_CTE + """
+SELECT cohort_month, month_number, active_customers, cohort_size,
+       CAST(CAST((2000 * active_customers + cohort_size) // (2 * cohort_size) AS DECIMAL(38, 0))
+            * 0.1 AS DECIMAL(5, 1)) AS retention_pct
+FROM activity
+WHERE cohort_month BETWEEN '2023-01' AND '2024-06' AND month_number BETWEEN 0 AND 6
+ORDER BY cohort_month, month_number
+"""
+
+WORST_COHORTS_SQL = _ACTIVITY_CTE + """
+SELECT cohort_month, cohort_size, active_customers AS retained_at_month_3,
+       CAST(CAST((2000 * active_customers + cohort_size) // (2 * cohort_size) AS DECIMAL(38, 0))
+            * 0.1 AS DECIMAL(5, 1)) AS retention_pct_month3
+FROM activity WHERE month_number = 3
+ORDER BY retention_pct_month3, cohort_month
+LIMIT 5
+"""
+
+COHORT_RETENTION_BY_AREA_SQL = """
+WITH r AS (
+  SELECT DISTINCT customer_id, order_date FROM food_orders
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(order_date) AS d0 FROM r GROUP BY customer_id),
+o AS (
+  SELECT r.customer_id, d.city_area, strftime(f.d0, '%Y-%m') AS cohort_month,
+         CAST(12 * (year(r.order_date) - year(f.d0)) + month(r.order_date) - month(f.d0)
+              - CASE WHEN day(r.order_date) < day(f.d0) THEN 1 ELSE 0 END AS INTEGER) AS month_number
+  FROM r JOIN f USING (customer_id) JOIN diners AS d ON d.customer_id = r.customer_id
+),
+c AS (
+  SELECT city_area, cohort_month, month_number, count(DISTINCT customer_id) AS active_customers
+  FROM o GROUP BY city_area, cohort_month, month_number
+)
+SELECT c.city_area, c.cohort_month, c.month_number, c.active_customers,
+       s.active_customers AS cohort_size,
+       CAST(CAST((2000 * c.active_customers + s.active_customers) // (2 * s.active_customers)
+                 AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(5, 1)) AS retention_pct
+FROM c JOIN c AS s
+  ON s.city_area IS NOT DISTINCT FROM c.city_area AND s.cohort_month = c.cohort_month
+ AND s.month_number = 0
+WHERE c.cohort_month BETWEEN '2023-01' AND '2024-06' AND c.month_number BETWEEN 0 AND 6
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = """
+WITH r AS (
+  SELECT DISTINCT order_id, customer_id, order_date, strftime(order_date, '%Y-%m') AS order_month
+  FROM food_orders WHERE order_date IS NOT NULL
+),
+f AS (
+  SELECT customer_id, strftime(min(order_date), '%Y-%m') AS first_month FROM r
+  WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+m AS (
+  SELECT order_month, count(DISTINCT order_id) AS orders,
+         count(DISTINCT customer_id) AS active_customers
+  FROM r GROUP BY order_month
+),
+n AS (SELECT first_month AS order_month, count(*) AS new_customers FROM f GROUP BY first_month)
+SELECT m.order_month, m.orders, m.active_customers, coalesce(n.new_customers, 0) AS new_customers
+FROM m LEFT JOIN n USING (order_month)
+"""
+
+COHORT_REVENUE_SQL = """
+WITH r AS (
+  SELECT DISTINCT order_id, customer_id, order_date, order_value, order_status FROM food_orders
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(order_date) AS d0 FROM r GROUP BY customer_id),
+s AS (SELECT strftime(d0, '%Y-%m') AS cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+o AS (
+  SELECT strftime(f.d0, '%Y-%m') AS cohort_month,
+         CAST(12 * (year(r.order_date) - year(f.d0)) + month(r.order_date) - month(f.d0)
+              - CASE WHEN day(r.order_date) < day(f.d0) THEN 1 ELSE 0 END AS INTEGER) AS month_number,
+         r.order_value
+  FROM r JOIN f USING (customer_id) WHERE r.order_status = 'Delivered'
+),
+g AS (
+  SELECT cohort_month, month_number, count(*) AS delivered_orders,
+         CAST(sum(order_value) AS DECIMAL(18, 2)) AS revenue,
+         CAST(sum(order_value) * 100 AS HUGEINT) AS cents
+  FROM o GROUP BY cohort_month, month_number
+)
+SELECT g.cohort_month, g.month_number, g.delivered_orders, g.revenue,
+       CAST(CAST((2 * g.cents + s.cohort_size) // (2 * s.cohort_size) AS DECIMAL(38, 0)) * 0.01
+            AS DECIMAL(18, 2)) AS revenue_per_cohort_customer
+FROM g JOIN s USING (cohort_month)
+"""

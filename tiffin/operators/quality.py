@@ -129,3 +129,77 @@ def listed_vs_observed_rating(restaurants: DataFrame, orders: DataFrame) -> Data
         ),
         F.round(observed_mean - listed_mean, 2).cast("decimal(5,2)").alias("rating_gap"),
     )
+
+
+# Reference SQL (DuckDB) stating what the audits return.
+
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT order_id, count(*) AS records FROM food_orders GROUP BY order_id
+HAVING count(*) > 1 OR order_id IS NULL
+"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = """
+SELECT o.* FROM food_orders AS o
+WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM diners AS c WHERE c.customer_id = o.customer_id)
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'customers' AS tbl, count(*) AS records FROM diners
+UNION ALL SELECT 'restaurants', count(*) FROM eateries
+UNION ALL SELECT 'orders', count(*) FROM food_orders
+"""
+
+STATUS_SPELLING_AUDIT_SQL = """
+SELECT order_status, count(*) AS rows,
+       lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) AS folded_status
+FROM food_orders
+WHERE order_status IS NULL OR order_status NOT IN ('Delivered', 'Cancelled', 'Delayed')
+GROUP BY order_status
+"""
+
+ORDER_RESTAURANT_LINKS_SQL = """
+WITH n AS (
+  SELECT restaurant_name, count(*) AS order_rows FROM food_orders
+  WHERE restaurant_name IS NOT NULL GROUP BY restaurant_name
+),
+e AS (
+  SELECT restaurant_name, count(*) AS k FROM eateries
+  WHERE restaurant_name IS NOT NULL GROUP BY restaurant_name
+),
+f AS (
+  SELECT lower(regexp_replace(restaurant_name, '^\\s+|\\s+$', '', 'g')) AS folded, count(*) AS k
+  FROM eateries WHERE restaurant_name IS NOT NULL GROUP BY 1
+)
+SELECT n.restaurant_name, n.order_rows, coalesce(e.k, 0) AS exact_matches,
+       coalesce(f.k, 0) AS folded_matches
+FROM n LEFT JOIN e USING (restaurant_name)
+LEFT JOIN f ON f.folded = lower(regexp_replace(n.restaurant_name, '^\\s+|\\s+$', '', 'g'))
+"""
+
+LISTED_VS_OBSERVED_RATING_SQL = """
+WITH l AS (
+  SELECT restaurant_name, count(*) AS branches,
+         CAST(sum(avg_rating) * 10 AS HUGEINT) AS lt, count(avg_rating) AS ln
+  FROM eateries WHERE restaurant_name IS NOT NULL GROUP BY restaurant_name
+),
+o AS (
+  SELECT restaurant_name, count(*) AS rated_orders, CAST(sum(rating) * 10 AS HUGEINT) AS ot
+  FROM (SELECT DISTINCT order_id, restaurant_name, rating, order_status FROM food_orders
+        WHERE order_status = 'Delivered' AND rating IS NOT NULL)
+  GROUP BY restaurant_name
+),
+j AS (
+  SELECT l.restaurant_name, l.branches, l.lt, l.ln, o.rated_orders, o.ot,
+         o.ot * l.ln - l.lt * o.rated_orders AS gap_num, o.rated_orders * l.ln AS gap_den
+  FROM l LEFT JOIN o USING (restaurant_name)
+)
+SELECT restaurant_name, branches,
+       CAST(CAST((20 * lt + ln) // (2 * ln) AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(4, 2)) AS listed_rating,
+       coalesce(rated_orders, 0) AS rated_orders,
+       CAST(CAST((20 * ot + rated_orders) // (2 * rated_orders) AS DECIMAL(38, 0)) * 0.01
+            AS DECIMAL(3, 2)) AS observed_rating,
+       CAST(CAST(sign(gap_num) * ((20 * abs(gap_num) + gap_den) // (2 * gap_den)) AS DECIMAL(38, 0))
+            * 0.01 AS DECIMAL(5, 2)) AS rating_gap
+FROM j
+"""

@@ -238,3 +238,139 @@ def rfm_segment_migration(
         F.coalesce("_to", F.lit(NO_SEGMENT)).alias("to_segment"),
     )
     return moved.groupBy("from_segment", "to_segment").agg(F.count("*").alias("customers"))
+
+
+# Reference SQL (DuckDB) stating what the RFM queries return.  DuckDB's NTILE runs in one
+# process; it is the plain statement of the tiles that the distributed version reproduces.
+
+_SCORES_CTE = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, order_value FROM food_orders
+  WHERE order_status = 'Delivered'
+),
+m AS (
+  SELECT customer_id,
+         CAST(date_diff('day', max(order_date), DATE '2025-01-01') AS INTEGER) AS recency_days,
+         count(*) AS frequency, CAST(sum(order_value) AS DECIMAL(18, 2)) AS monetary
+  FROM d GROUP BY customer_id
+),
+t AS (
+  SELECT *,
+    CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, customer_id ASC NULLS FIRST) AS INTEGER) AS r_score,
+    CAST(ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS INTEGER) AS f_score,
+    CAST(ntile(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS INTEGER) AS m_score
+  FROM m
+),
+scores AS (
+  SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+         CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+         CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total
+  FROM t
+),
+segments AS (
+  SELECT *, CASE
+      WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+      WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
+      WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
+      WHEN r_score >= 3 AND f_score >= 3 AND m_score <= 2 THEN 'Potential Loyalists'
+      WHEN r_score <= 2 AND f_score >= 3 AND m_score >= 3 THEN 'At Risk'
+      WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'Cannot Lose Them'
+      WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost / Churned'
+      WHEN r_score = 3 AND f_score <= 2 THEN 'Promising'
+      ELSE 'Need Attention' END AS rfm_segment
+  FROM scores
+)
+"""
+
+RFM_METRICS_SQL = _SCORES_CTE + "SELECT customer_id, recency_days, frequency, monetary FROM m"
+
+RFM_SCORES_SQL = _SCORES_CTE + "SELECT * FROM scores"
+
+RFM_SEGMENTS_SQL = _SCORES_CTE + "SELECT * FROM segments"
+
+RFM_CUSTOMERS_SQL = _SCORES_CTE + """
+SELECT s.customer_id, c.username, c.city_area, s.recency_days, s.frequency,
+       CAST(round(s.monetary, 0) AS DECIMAL(18, 0)) AS monetary, s.r_score, s.f_score, s.m_score,
+       s.rfm_code, s.rfm_total, s.rfm_segment
+FROM segments AS s JOIN diners AS c ON c.customer_id = s.customer_id
+ORDER BY s.rfm_total DESC, s.customer_id
+"""
+
+RFM_SEGMENT_SUMMARY_SQL = _SCORES_CTE + """
+, g AS (
+  SELECT rfm_segment, count(*) AS customer_count,
+         CAST(sum(monetary) * 100 AS HUGEINT) AS cents, count(monetary) AS n_m,
+         CAST(sum(frequency) AS HUGEINT) AS f, count(frequency) AS n_f,
+         CAST(sum(recency_days) AS HUGEINT) AS r, count(recency_days) AS n_r
+  FROM segments GROUP BY rfm_segment
+)
+SELECT rfm_segment, customer_count,
+       CAST(CAST((2000 * customer_count + sum(customer_count) OVER ())
+                 // (2 * sum(customer_count) OVER ()) AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(5, 1))
+         AS pct_of_customers,
+       CAST((2 * cents + 100 * n_m) // (200 * n_m) AS DECIMAL(18, 0)) AS avg_revenue,
+       CAST(CAST((20 * f + n_f) // (2 * n_f) AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(10, 1)) AS avg_orders,
+       CAST(sign(r) * ((2 * abs(r) + n_r) // (2 * n_r)) AS DECIMAL(10, 0)) AS avg_days_since_last_order
+FROM g ORDER BY avg_revenue DESC NULLS LAST, rfm_segment
+"""
+
+AREA_CHURN_SQL = _SCORES_CTE + """
+, g AS (
+  SELECT c.city_area, count(*) AS total_customers,
+         count(*) FILTER (WHERE s.r_score <= 2 AND s.f_score <= 2) AS churned_count
+  FROM scores AS s JOIN diners AS c ON c.customer_id = s.customer_id GROUP BY c.city_area
+)
+SELECT city_area, total_customers, churned_count,
+       CAST(CAST((2000 * churned_count + total_customers) // (2 * total_customers) AS DECIMAL(38, 0))
+            * 0.1 AS DECIMAL(5, 1)) AS churn_pct
+FROM g ORDER BY churn_pct DESC NULLS LAST, city_area ASC NULLS FIRST
+"""
+
+RFM_SEGMENTS_BY_AREA_SQL = _SCORES_CTE + """
+, g AS (
+  SELECT c.city_area, s.rfm_segment, count(*) AS customers
+  FROM segments AS s JOIN diners AS c ON c.customer_id = s.customer_id GROUP BY 1, 2
+)
+SELECT city_area, rfm_segment, customers,
+       CAST(CAST((2000 * customers + sum(customers) OVER (PARTITION BY city_area))
+                 // (2 * sum(customers) OVER (PARTITION BY city_area)) AS DECIMAL(38, 0)) * 0.1
+            AS DECIMAL(5, 1)) AS pct_of_area
+FROM g
+"""
+
+SEGMENT_BY_COHORT_SQL = _SCORES_CTE + """
+, f AS (
+  SELECT customer_id, strftime(min(order_date), '%Y-%m') AS cohort_month FROM food_orders
+  WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+g AS (
+  SELECT f.cohort_month, coalesce(s.rfm_segment, 'Unscored') AS rfm_segment, count(*) AS customers
+  FROM f LEFT JOIN segments AS s ON s.customer_id = f.customer_id GROUP BY 1, 2
+)
+SELECT cohort_month, rfm_segment, customers,
+       CAST(CAST((2000 * customers + sum(customers) OVER (PARTITION BY cohort_month))
+                 // (2 * sum(customers) OVER (PARTITION BY cohort_month)) AS DECIMAL(38, 0)) * 0.1
+            AS DECIMAL(5, 1)) AS pct_of_cohort
+FROM g
+"""
+
+CUSTOMER_RETENTION_PROFILE_SQL = _SCORES_CTE + """
+, f AS (
+  SELECT customer_id, strftime(min(order_date), '%Y-%m') AS cohort_month FROM food_orders
+  GROUP BY customer_id
+),
+rec AS (
+  SELECT customer_id, count(*) AS delivered,
+         date_diff('day', max(order_date), DATE '2025-01-01') AS days
+  FROM d GROUP BY customer_id
+)
+SELECT c.customer_id, f.cohort_month,
+       CASE WHEN rec.customer_id IS NULL THEN NULL
+            WHEN rec.days <= 30 THEN 'Active' WHEN rec.days <= 60 THEN 'At Risk'
+            WHEN rec.days <= 120 THEN 'Lapsing' ELSE 'Churned' END AS churn_status,
+       s.rfm_segment, coalesce(rec.delivered, 0) AS delivered_orders
+FROM diners AS c
+LEFT JOIN f ON f.customer_id = c.customer_id
+LEFT JOIN rec ON rec.customer_id = c.customer_id
+LEFT JOIN segments AS s ON s.customer_id = c.customer_id
+"""
