@@ -423,3 +423,42 @@ def load_and_count(spark: SparkSession, root: str, namespace: str = DEFAULT_NAME
     return quality.table_row_counts(
         written["customers"], written["restaurants"], written["orders"]
     )
+
+
+# --- approximate, identity and models ----------------------------------------------------
+
+
+def approx_rfm_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators import approx
+
+    return approx.approx_rfm_scores(t.read_orders(spark, root))
+
+
+def approx_restaurant_delivery_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators import approx
+
+    return approx.approx_restaurant_delivery_percentiles(t.read_orders(spark, root))
+
+
+def approx_unique_customers_per_restaurant_job(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators import approx
+
+    return approx.approx_unique_customers_per_restaurant(t.read_orders(spark, root))
+
+
+def duplicate_customer_resolution_job(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators import identity
+
+    return identity.duplicate_customer_resolution(t.read_customers(spark, root))
+
+
+def rfm_kmeans_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators import models
+
+    return models.rfm_kmeans_clusters(t.read_orders(spark, root))
+
+
+def churn_propensity_model_job(spark: SparkSession, root: str) -> DataFrame:
+    from tiffin.operators import models
+
+    return models.churn_propensity_model(t.read_orders(spark, root), t.read_customers(spark, root))
