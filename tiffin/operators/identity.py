@@ -59,23 +59,15 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         best = (
             labels.unionByName(incoming).groupBy("id").agg(F.min("label").alias("label"))
         )
-        jumped = (
-            best.alias("b")
-            .join(best.alias("p"), F.col("b.label") == F.col("p.id"), "left")
-            .select(
-                F.col("b.id").alias("id"),
-                F.least(F.col("b.label"), F.coalesce(F.col("p.label"), F.col("b.label"))).alias(
-                    "label"
-                ),
-            )
+        best = materialize(best)
+        pointers = best.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
+        jumped = best.join(pointers, "label", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
         )
         updated = materialize(jumped)
+        previous = labels.withColumnRenamed("label", "_before")
         changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            updated.join(previous, "id").where(F.col("label") != F.col("_before")).limit(1).count()
         )
         labels = updated
         if changed == 0:

@@ -92,10 +92,10 @@ def _refine(points: DataFrame, centers: list[list[float]], max_steps: int = 100)
                     means[j] = [far[f] for f in FEATURES]
         new_centers = [means[j] for j in range(len(centers))]
         reassigned = materialize(points.withColumn("cluster", _nearest(new_centers)))
+        before = assigned.select("customer_id", F.col("cluster").alias("_before"))
         moved = (
-            reassigned.alias("a")
-            .join(assigned.alias("b"), "customer_id")
-            .where(F.col("a.cluster") != F.col("b.cluster"))
+            reassigned.join(before, "customer_id")
+            .where(F.col("cluster") != F.col("_before"))
             .limit(1)
             .count()
         )

@@ -362,7 +362,9 @@ CUSTOMER_RETENTION_PROFILE_SQL = _SCORES_CTE + """
 rec AS (
   SELECT customer_id, count(*) AS delivered,
          date_diff('day', max(order_date), DATE '2025-01-01') AS days
-  FROM d GROUP BY customer_id
+  FROM (SELECT DISTINCT order_id, customer_id, order_date FROM food_orders
+        WHERE order_status = 'Delivered')
+  GROUP BY customer_id
 )
 SELECT c.customer_id, f.cohort_month,
        CASE WHEN rec.customer_id IS NULL THEN NULL

@@ -43,7 +43,7 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     version = f"{location}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(version)
     qualified = f"`{ns}`.`{name}`"
-    if spark.catalog.tableExists(name, ns):
+    if spark.catalog.tableExists(f"{ns}.{name}"):
         old_schema = spark.table(qualified).schema
         if old_schema == spark.read.parquet(version).schema:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
