@@ -133,7 +133,11 @@ def parse_lines(lines: DataFrame, rules: tuple[FieldRule, ...]) -> DataFrame:
     loaded, else ``field_count`` or the first column in header order that breaks its rule) and
     one typed column per rule.
     """
-    rows = data_lines(lines).withColumn("_fields", split_fields(F.col("body")))
+    # The split sits behind a one-element explode: the optimizer cannot push the validity
+    # filters below a generator, so each line is split once instead of once per reference.
+    rows = data_lines(lines).select(
+        "*", F.explode(F.array(split_fields(F.col("body")))).alias("_fields")
+    )
     n = F.size("_fields")
     reason = F.when(n != len(rules), F.lit("field_count"))
     raws = [F.get(F.col("_fields"), i) for i in range(len(rules))]
