@@ -137,14 +137,13 @@ def win_backs(orders: DataFrame, gap_days: int = LONG_GAP_DAYS, k: int = 10) ->
     )
 
 
-def gap_length_distribution(
-    orders: DataFrame, band: int = 30, cap: int = 360, long_gap: int = LONG_GAP_DAYS
-) -> DataFrame:
-    """Gaps between consecutive delivered orders in ``band``-day bands (the last band starting
-    at ``cap`` holds everything longer): gaps, long gaps, and distinct customers per band.
+def delivered_gaps(orders: DataFrame) -> DataFrame:
+    """Gaps in days between consecutive delivered orders of each customer, as weighted rows
+    (``customer_id``, ``gap``, ``_w``): ``_w`` gaps of ``gap`` days.
 
     A day with ``n`` orders contributes one gap to the previous day and ``n - 1`` same-day gaps
-    of 0, so the work is over (customer, day) rows.
+    of 0, so the window runs over (customer, day) rows, bounded by the calendar.  Orders without
+    a date start no gap and end none.
     """
     days = _delivered_days(orders)
     days = days.withColumn("_prev", F.lag("order_date").over(_day_window()))
@@ -156,7 +155,19 @@ def gap_length_distribution(
     same_day = days.where(F.col("order_date").isNotNull() & (F.col("_n_day") > 1)).select(
         "customer_id", F.lit(0).alias("gap"), (F.col("_n_day") - 1).alias("_w")
     )
-    gaps = to_previous.unionByName(same_day)
+    return to_previous.unionByName(same_day)
+
+
+def gap_length_distribution(
+    orders: DataFrame, band: int = 30, cap: int = 360, long_gap: int = LONG_GAP_DAYS
+) -> DataFrame:
+    """Gaps between consecutive delivered orders in ``band``-day bands (the last band starting
+    at ``cap`` holds everything longer): gaps, long gaps, and distinct customers per band.
+
+    A day with ``n`` orders contributes one gap to the previous day and ``n - 1`` same-day gaps
+    of 0, so the work is over (customer, day) rows.
+    """
+    gaps = delivered_gaps(orders)
     band_start = F.least(F.lit(cap), (F.floor(F.col("gap") / band) * band).cast("int"))
     return gaps.groupBy(band_start.cast("int").alias("band_start")).agg(
         F.sum("_w").cast("bigint").alias("gaps"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import churn, cohorts, delivery, merges, quality, restaurants, rfm
+from tiffin.operators import churn, cohorts, delivery, merges, quality, restaurants, rfm, trends
 from tiffin.sources import feeds
 from tiffin.sources import tables as t
 from tiffin.sources.catalog import DEFAULT_NAMESPACE, replace_table
@@ -190,6 +190,10 @@ def repeat_customers_by_restaurant_job(spark: SparkSession, root: str) -> DataFr
     return restaurants.repeat_customers_by_restaurant(t.read_orders(spark, root))
 
 
+def restaurant_rating_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.restaurant_rating_trend(t.read_orders(spark, root))
+
+
 def delivery_restaurant_report(
     spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
@@ -242,6 +246,14 @@ def rfm_segment_migration_job(spark: SparkSession, root: str) -> DataFrame:
     return rfm.rfm_segment_migration(t.read_orders(spark, root))
 
 
+def customer_lifetime_value_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.customer_lifetime_value(t.read_orders(spark, root))
+
+
+def reorder_interval_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.reorder_interval_by_segment(t.read_orders(spark, root))
+
+
 def rfm_report(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The RFM customer table, segment summary and area churn, all from one scoring, all
     written; returns the customer table as written."""
