@@ -35,7 +35,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def build_session(app_name: str = "tiffin", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution on, for running jobs from the command line."""
+    """A session with adaptive execution on, for running jobs from the command line.
+
+    Streams keep their state in RocksDB with changelog checkpointing, so state per key (one
+    row per ingested order id) spills to local disk instead of executor memory and each
+    micro-batch uploads only what changed.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -43,5 +48,10 @@ def build_session(app_name: str = "tiffin", master: str | None = None) -> SparkS
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
