@@ -1,5 +1,5 @@
-"""Rating trends, cohort lifetime value and reorder intervals on small tables built here, with
-repeated rows, NULL ids and dates, same-day orders and even-sized medians."""
+"""Rating trends, cohort lifetime value, reorder intervals and returning revenue on small tables
+built here, with repeated rows, NULL ids and dates, same-day orders and even-sized medians."""
 
 from __future__ import annotations
 
@@ -160,3 +160,35 @@ def test_reorder_median_of_even_count(spark):
     assert (row.customers, row.reorders) == (1, 4)
     assert row.median_days_between_orders == Decimal("6.5")
     assert row.mean_days_between_orders == Decimal("10.8")
+
+
+def test_new_vs_returning_split(spark):
+    rows = [
+        # customer 1: first order (cancelled) in January, delivered in January and February
+        order(1, 1, D(2023, 1, 30), status="Cancelled", value="500.00"),
+        order(2, 1, D(2023, 1, 31), value="100.00"),
+        order(2, 1, D(2023, 1, 31), value="100.00"),  # repeated row counts once
+        order(3, 1, D(2023, 2, 1), value="60.00"),
+        order(4, 1, D(2023, 2, 2), value="40.00"),
+        # customer 2: new in February
+        order(5, 2, D(2023, 2, 10), value="300.00"),
+        # customer 3: first order cancelled in March, nothing delivered that month
+        order(6, 3, D(2023, 3, 1), status="Cancelled"),
+        order(7, 3, D(2023, 4, 1), value="0.00"),
+        # no customer id or no date: left out
+        order(8, None, D(2023, 2, 5), value="999.00"),
+        order(9, 2, None, value="999.00"),
+    ]
+    got = {r.order_month: r for r in trends.new_vs_returning_revenue(orders_df(spark, rows)).collect()}
+    assert set(got) == {"2023-01", "2023-02", "2023-04"}
+    jan, feb, apr = got["2023-01"], got["2023-02"], got["2023-04"]
+    assert (jan.new_customers, jan.returning_customers) == (1, 0)
+    assert (jan.new_revenue, jan.returning_revenue, jan.returning_revenue_pct) == (
+        Decimal("100.00"), Decimal("0.00"), Decimal("0.0")
+    )
+    assert (feb.new_customers, feb.returning_customers) == (1, 1)
+    assert (feb.new_revenue, feb.returning_revenue, feb.returning_revenue_pct) == (
+        Decimal("300.00"), Decimal("100.00"), Decimal("25.0")
+    )
+    # all revenue zero: no share
+    assert (apr.returning_customers, apr.returning_revenue_pct) == (1, None)

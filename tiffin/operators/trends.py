@@ -1,4 +1,4 @@
-"""Trends over time: monthly restaurant ratings, cohort lifetime value, and reorder intervals.
+"""Trends over time: restaurant ratings, cohort lifetime value, reorders and returning revenue.
 
 * :func:`restaurant_rating_trend` tracks each restaurant's mean delivered rating month by month
   and its change from the previous rated month, to spot restaurants whose ratings slip.
@@ -6,6 +6,8 @@
   3, 6 and 12 months after the first order, reported only once a window is fully observed.
 * :func:`reorder_interval_by_segment` gives the exact median and mean days between consecutive
   delivered orders per RFM segment and churn class.
+* :func:`new_vs_returning_revenue` splits each month's delivered customers and revenue between
+  customers in their first month and returning customers.
 
 Plan shape: every measure starts with a partial aggregation (a hot restaurant or customer is
 combined map-side), and every window runs over an aggregated grid bounded by the calendar or by
@@ -172,6 +174,50 @@ def reorder_interval_by_segment(
     )
 
 
+def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
+    """Per calendar month with a delivered order: customers with a delivered order that month
+    split into new (their first order of any status falls in the month) and returning, the
+    delivered revenue of each group, and the returning share of revenue (1 place).
+
+    Orders without a customer id or a date are left out, as in the cohort analysis.
+    """
+    rows = cohorts._dated_customer_orders(orders, "order_value", "order_status")
+    first = cohorts._first_dates(rows.select("customer_id", "order_date"))
+    order_month = month_label(F.col("order_date"))
+    tagged = (
+        rows.where(delivered_mask())
+        .join(first, "customer_id")
+        .select(
+            "customer_id",
+            "order_value",
+            order_month.alias("order_month"),
+            (month_label(F.col("_first")) == order_month).alias("_new"),
+        )
+    )
+    per_customer = tagged.groupBy("order_month", "customer_id", "_new").agg(
+        F.sum("order_value").alias("_value")
+    )
+    new = F.col("_new")
+    monthly = per_customer.groupBy("order_month").agg(
+        F.count_if(new).alias("new_customers"),
+        F.count_if(~new).alias("returning_customers"),
+        F.coalesce(F.sum(F.when(new, F.col("_value"))), F.lit(0)).alias("new_revenue"),
+        F.coalesce(F.sum(F.when(~new, F.col("_value"))), F.lit(0)).alias("returning_revenue"),
+    )
+    total = F.col("new_revenue") + F.col("returning_revenue")
+    hundred = F.lit(100).cast(T.DecimalType(3, 0))
+    return monthly.select(
+        "order_month",
+        "new_customers",
+        "returning_customers",
+        F.col("new_revenue").cast(T.DecimalType(18, 2)).alias("new_revenue"),
+        F.col("returning_revenue").cast(T.DecimalType(18, 2)).alias("returning_revenue"),
+        exact_ratio(F.col("returning_revenue") * hundred, total, 1, 5).alias(
+            "returning_revenue_pct"
+        ),
+    )
+
+
 RESTAURANT_RATING_TREND_SQL = """
 WITH d AS (
   SELECT DISTINCT order_id, restaurant_name, order_date, rating FROM food_orders
@@ -257,3 +303,31 @@ FROM gaps AS g JOIN segments AS s USING (customer_id)
 WHERE g.gap IS NOT NULL
 GROUP BY 1, 2
 """
+
+NEW_VS_RETURNING_REVENUE_SQL = """
+WITH r AS (
+  SELECT DISTINCT order_id, customer_id, order_date, order_value, order_status FROM food_orders
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(order_date) AS d0 FROM r GROUP BY customer_id),
+t AS (
+  SELECT strftime(r.order_date, '%Y-%m') AS order_month, r.customer_id, r.order_value,
+         strftime(f.d0, '%Y-%m') = strftime(r.order_date, '%Y-%m') AS is_new
+  FROM r JOIN f USING (customer_id) WHERE r.order_status = 'Delivered'
+),
+m AS (
+  SELECT order_month,
+         count(DISTINCT customer_id) FILTER (WHERE is_new) AS new_customers,
+         count(DISTINCT customer_id) FILTER (WHERE NOT is_new) AS returning_customers,
+         CAST(coalesce(sum(order_value) FILTER (WHERE is_new), 0) AS DECIMAL(18, 2)) AS new_revenue,
+         CAST(coalesce(sum(order_value) FILTER (WHERE NOT is_new), 0) AS DECIMAL(18, 2)) AS returning_revenue
+  FROM t GROUP BY order_month
+)
+SELECT order_month, new_customers, returning_customers, new_revenue, returning_revenue,
+       CASE WHEN new_revenue + returning_revenue <> 0 THEN
+         CAST(CAST((2000 * CAST(returning_revenue * 100 AS HUGEINT)
+                    + CAST((new_revenue + returning_revenue) * 100 AS HUGEINT))
+                   // (2 * CAST((new_revenue + returning_revenue) * 100 AS HUGEINT))
+              AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(5, 1)) END AS returning_revenue_pct
+FROM m
+"""

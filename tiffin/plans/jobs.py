@@ -254,6 +254,10 @@ def reorder_interval_by_segment_job(spark: SparkSession, root: str) -> DataFrame
     return trends.reorder_interval_by_segment(t.read_orders(spark, root))
 
 
+def new_vs_returning_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.new_vs_returning_revenue(t.read_orders(spark, root))
+
+
 def rfm_report(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The RFM customer table, segment summary and area churn, all from one scoring, all
     written; returns the customer table as written."""
