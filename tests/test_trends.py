@@ -1,12 +1,13 @@
-"""Rating trends, cohort lifetime value, reorder intervals and returning revenue on small tables
-built here, with repeated rows, NULL ids and dates, same-day orders and even-sized medians."""
+"""Rating trends, cohort lifetime value, reorder intervals, returning revenue and area delivery
+trends on small tables built here, with repeated rows, NULL ids and dates, same-day orders and
+even-sized medians."""
 
 from __future__ import annotations
 
 import statistics
 from decimal import Decimal
 
-from helpers import D, order, orders_df
+from helpers import D, customers_df, order, orders_df
 from tiffin.functions.exprs import churn_class
 from tiffin.operators import rfm, trends
 from pyspark.sql import functions as F
@@ -192,3 +193,42 @@ def test_new_vs_returning_split(spark):
     )
     # all revenue zero: no share
     assert (apr.returning_customers, apr.returning_revenue_pct) == (1, None)
+
+
+def test_area_delivery_trend(spark):
+    customers = customers_df(
+        spark,
+        [
+            (1, "a", "a@x", "North", D(2022, 6, 1)),
+            (2, "b", "b@x", "North", D(2022, 6, 1)),
+            (3, "c", "c@x", None, D(2022, 6, 1)),
+        ],
+    )
+    rows = [
+        order(1, 1, D(2023, 1, 5), mins=20, rating="4.0"),
+        order(2, 1, D(2023, 1, 6), mins=40, rating="3.0"),
+        order(2, 1, D(2023, 1, 6), mins=40, rating="3.0"),  # repeated row counts once
+        order(3, 2, D(2023, 1, 7), mins=31, rating=None),
+        order(4, 2, D(2023, 1, 8), mins=None, rating="2.0"),
+        order(5, 2, D(2023, 1, 9), mins=90, rating="5.0"),
+        order(6, 2, D(2023, 1, 9), mins=5, status="Cancelled", rating="1.0"),
+        order(7, 3, D(2023, 2, 1), mins=None, rating=None),
+        order(8, 9, D(2023, 1, 1), mins=10, rating="1.0"),  # customer not in diners
+        order(9, None, D(2023, 1, 1), mins=10, rating="1.0"),
+    ]
+    got = {
+        (r.city_area, r.order_month): r
+        for r in trends.area_delivery_trend(orders_df(spark, rows), customers).collect()
+    }
+    assert set(got) == {("North", "2023-01"), (None, "2023-02")}
+    north = got[("North", "2023-01")]
+    # minutes 20, 31, 40, 90 -> median 35.5; ratings 4.0, 3.0, 2.0, 5.0 -> 2 low of 4
+    assert (north.delivered_orders, north.timed_orders, north.median_delivery_mins) == (
+        5, 4, Decimal("35.5")
+    )
+    assert (north.rated_orders, north.low_rating_orders, north.pct_low_ratings) == (
+        4, 2, Decimal("50.0")
+    )
+    nowhere = got[(None, "2023-02")]
+    assert (nowhere.delivered_orders, nowhere.timed_orders) == (1, 0)
+    assert nowhere.median_delivery_mins is None and nowhere.pct_low_ratings is None

@@ -8,28 +8,36 @@
   delivered orders per RFM segment and churn class.
 * :func:`new_vs_returning_revenue` splits each month's delivered customers and revenue between
   customers in their first month and returning customers.
+* :func:`area_delivery_trend` follows median delivery minutes and the low-rating share per
+  customer area month by month.
 
 Plan shape: every measure starts with a partial aggregation (a hot restaurant or customer is
 combined map-side), and every window runs over an aggregated grid bounded by the calendar or by
-the gap lengths, never over order rows.  The median comes from a per-group histogram of whole
-days with a running count, so no group's values are ever held in one task's memory.
+the gap lengths, never over order rows.  Medians come from a per-group histogram of whole days
+or minutes with a running count (:mod:`tiffin.functions.medians`), so no group's values are
+ever held in one task's memory.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.functions.exprs import (
     DEFAULT_AS_OF,
+    LOW_RATING,
     churn_class,
     count_decimal,
     delivered_mask,
     exact_ratio,
     mean_of,
     month_label,
+    pct,
 )
+from tiffin.functions.medians import median_of, ranked_histogram
 from tiffin.operators import churn, cohorts, rfm
 from tiffin.operators.base import delivered_distinct
 
@@ -147,33 +155,72 @@ def reorder_interval_by_segment(
     group = ["rfm_segment", "churn_status"]
     customers = keyed.groupBy(*group).agg(F.count_distinct("customer_id").alias("customers"))
     hist = keyed.groupBy(*group, "gap").agg(F.sum("_w").alias("_w"))
-    in_group = Window.partitionBy(*group)
-    running = in_group.orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.withColumns(
-        {"_cum": F.sum("_w").over(running), "_n": F.sum("_w").over(in_group)}
-    )
-    lower_rank = F.floor((F.col("_n") + 1) / 2)
-    upper_rank = F.floor(F.col("_n") / 2) + 1
-    summary = ranked.groupBy(*group).agg(
+    summary = ranked_histogram(hist, group, "gap", "_w").groupBy(*group).agg(
         F.max("_n").alias("reorders"),
-        F.min(F.when(F.col("_cum") >= lower_rank, F.col("gap"))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= upper_rank, F.col("gap"))).alias("_hi"),
+        median_of("gap").alias("median_days_between_orders"),
         F.sum(F.col("gap") * F.col("_w")).alias("_days"),
     )
-    two = F.lit(2).cast(T.DecimalType(1, 0))
     return summary.join(customers, group).select(
         *group,
         "customers",
         F.col("reorders").cast("bigint").alias("reorders"),
-        exact_ratio(count_decimal(F.col("_lo") + F.col("_hi")), two, 1, 6).alias(
-            "median_days_between_orders"
-        ),
+        "median_days_between_orders",
         exact_ratio(count_decimal(F.col("_days")), count_decimal(F.col("reorders")), 1, 8).alias(
             "mean_days_between_orders"
         ),
     )
 
 
+def area_delivery_trend(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer area and calendar month, over delivered orders of known customers: delivered
+    orders, orders with a delivery time and their exact median minutes (1 place), rated orders,
+    low ratings (below 3.5) and their share of rated orders, to find areas where delivery is
+    getting slower or worse rated.
+
+    Areas are taken as stored (the NULL area is one group).  Orders are first reduced to counts
+    per (customer, month, minutes, rating band), so a customer with a third of all orders costs
+    no more than the distinct values it has, and only those counts are joined to customers.
+    """
+    rows = delivered_distinct(
+        orders, "customer_id", "order_date", "delivery_time_mins", "rating"
+    ).where(F.col("order_date").isNotNull())
+    per_customer = rows.groupBy(
+        "customer_id",
+        month_label(F.col("order_date")).alias("order_month"),
+        "delivery_time_mins",
+    ).agg(
+        F.count("*").alias("_orders"),
+        F.count("rating").alias("_rated"),
+        F.count_if(F.col("rating") < F.lit(Decimal(LOW_RATING))).alias("_low"),
+    )
+    group = ["city_area", "order_month"]
+    hist = (
+        per_customer.join(customers.select("customer_id", "city_area"), "customer_id")
+        .groupBy(*group, "delivery_time_mins")
+        .agg(
+            F.sum("_orders").alias("_orders"),
+            F.sum("_rated").alias("_rated"),
+            F.sum("_low").alias("_low"),
+        )
+        .withColumn(
+            "_timed",
+            F.when(F.col("delivery_time_mins").isNotNull(), F.col("_orders")).otherwise(0),
+        )
+    )
+    return (
+        ranked_histogram(hist, group, "delivery_time_mins", "_timed")
+        .groupBy(*group)
+        .agg(
+            F.sum("_orders").cast("bigint").alias("delivered_orders"),
+            F.sum("_timed").cast("bigint").alias("timed_orders"),
+            median_of("delivery_time_mins").alias("median_delivery_mins"),
+            F.sum("_rated").cast("bigint").alias("rated_orders"),
+            F.sum("_low").cast("bigint").alias("low_rating_orders"),
+        )
+        .withColumn("pct_low_ratings", pct(F.col("low_rating_orders"), F.col("rated_orders")))
+    )
+
+
 def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
     """Per calendar month with a delivered order: customers with a delivered order that month
     split into new (their first order of any status falls in the month) and returning, the
@@ -331,3 +378,28 @@ SELECT order_month, new_customers, returning_customers, new_revenue, returning_r
               AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(5, 1)) END AS returning_revenue_pct
 FROM m
 """
+
+AREA_DELIVERY_TREND_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, delivery_time_mins, rating FROM food_orders
+  WHERE order_status = 'Delivered' AND order_date IS NOT NULL
+),
+j AS (
+  SELECT c.city_area, strftime(d.order_date, '%Y-%m') AS order_month, d.delivery_time_mins,
+         d.rating
+  FROM d JOIN diners AS c USING (customer_id)
+),
+g AS (
+  SELECT city_area, order_month, count(*) AS delivered_orders,
+         count(delivery_time_mins) AS timed_orders,
+         CAST(quantile_cont(delivery_time_mins, 0.5) AS DECIMAL(6, 1)) AS median_delivery_mins,
+         count(rating) AS rated_orders,
+         count(*) FILTER (WHERE rating < 3.5) AS low_rating_orders
+  FROM j GROUP BY city_area, order_month
+)
+SELECT *,
+       CASE WHEN rated_orders > 0 THEN
+         CAST(CAST((2000 * low_rating_orders + rated_orders) // (2 * rated_orders)
+                   AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(5, 1)) END AS pct_low_ratings
+FROM g
+"""
