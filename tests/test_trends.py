@@ -1,6 +1,6 @@
-"""Rating trends, cohort lifetime value, reorder intervals, returning revenue and area delivery
-trends on small tables built here, with repeated rows, NULL ids and dates, same-day orders and
-even-sized medians."""
+"""Rating trends, cohort lifetime value, reorder intervals, returning revenue, area delivery
+trends and cuisine switching on small tables built here, with repeated rows, NULL ids and
+dates, same-day orders and even-sized medians."""
 
 from __future__ import annotations
 
@@ -232,3 +232,37 @@ def test_area_delivery_trend(spark):
     nowhere = got[(None, "2023-02")]
     assert (nowhere.delivered_orders, nowhere.timed_orders) == (1, 0)
     assert nowhere.median_delivery_mins is None and nowhere.pct_low_ratings is None
+
+
+def test_cuisine_switching(spark):
+    rows = [
+        # customer 1: Thai, then Thai the same day (higher order id) -> stays
+        order(2, 1, D(2023, 1, 5), cuisine="Thai"),
+        order(3, 1, D(2023, 1, 5), cuisine="Thai"),
+        order(4, 1, D(2023, 3, 1), cuisine="Pizza"),
+        # customer 2: Thai, then Pizza (a cancelled Sushi order in between does not count)
+        order(5, 2, D(2023, 1, 1), cuisine="Thai"),
+        order(6, 2, D(2023, 1, 2), cuisine="Sushi", status="Cancelled"),
+        order(7, 2, D(2023, 1, 3), cuisine="Pizza"),
+        order(7, 2, D(2023, 1, 3), cuisine="Pizza"),  # repeated row counts once
+        # customer 3: Thai only
+        order(8, 3, D(2023, 2, 1), cuisine="Thai"),
+        # customer 4: NULL cuisine, then NULL again -> stays
+        order(9, 4, D(2023, 2, 1), cuisine=None),
+        order(10, 4, D(2023, 2, 9), cuisine=None),
+        # customer 5: Pizza, then NULL cuisine -> switches
+        order(11, 5, D(2023, 2, 1), cuisine="Pizza"),
+        order(12, 5, D(2023, 2, 2), cuisine=None),
+        # no customer or no date: left out
+        order(13, None, D(2023, 1, 1), cuisine="Pizza"),
+        order(14, 5, None, cuisine="Thai"),
+    ]
+    got = {
+        r.first_cuisine: (r.customers, r.repeat_customers, r.switched_customers, r.pct_switched)
+        for r in trends.cuisine_switching(orders_df(spark, rows)).collect()
+    }
+    assert got == {
+        "Thai": (3, 2, 1, Decimal("50.0")),
+        None: (1, 1, 0, Decimal("0.0")),
+        "Pizza": (1, 1, 1, Decimal("100.0")),
+    }

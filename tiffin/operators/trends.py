@@ -1,4 +1,4 @@
-"""Trends over time: restaurant ratings, cohort lifetime value, reorders and returning revenue.
+"""Trends and habits over time: ratings, lifetime value, reorders, revenue mix, delivery, cuisine.
 
 * :func:`restaurant_rating_trend` tracks each restaurant's mean delivered rating month by month
   and its change from the previous rated month, to spot restaurants whose ratings slip.
@@ -10,6 +10,8 @@
   customers in their first month and returning customers.
 * :func:`area_delivery_trend` follows median delivery minutes and the low-rating share per
   customer area month by month.
+* :func:`cuisine_switching` tells, per first cuisine, how many repeat customers move to
+  another cuisine on their next order.
 
 Plan shape: every measure starts with a partial aggregation (a hot restaurant or customer is
 combined map-side), and every window runs over an aggregated grid bounded by the calendar or by
@@ -265,6 +267,46 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def cuisine_switching(orders: DataFrame) -> DataFrame:
+    """Per cuisine of each customer's first delivered order: customers, customers with a second
+    delivered order, those whose second order is of another cuisine, and their share of the
+    repeat customers (1 place), to see which first cuisines keep customers with them.
+
+    Orders are taken in (date, order id) order; the NULL cuisine is a cuisine of its own, and a
+    repeated order id with another cuisine counts as one order (its smallest cuisine).  Orders
+    without a customer id or a date are left out.  The first and second orders are minimum
+    aggregates (combined map-side), never a window over one customer's orders.
+    """
+    rows = delivered_distinct(orders, "customer_id", "order_date", "cuisine_type").where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    key = F.struct("order_date", "order_id", "cuisine_type")
+    first = rows.groupBy("customer_id").agg(F.min(key).alias("_first"))
+    later = (F.col("order_date") > F.col("_first.order_date")) | (
+        (F.col("order_date") == F.col("_first.order_date"))
+        & (F.col("order_id") > F.col("_first.order_id"))
+    )
+    second = (
+        rows.join(first, "customer_id")
+        .where(later)
+        .groupBy("customer_id")
+        .agg(F.min(key).alias("_second"))
+    )
+    pairs = first.join(second, "customer_id", "left").select(
+        F.col("_first.cuisine_type").alias("first_cuisine"),
+        F.col("_second").isNotNull().alias("_repeat"),
+        (
+            F.col("_second").isNotNull()
+            & ~F.col("_second.cuisine_type").eqNullSafe(F.col("_first.cuisine_type"))
+        ).alias("_switched"),
+    )
+    return pairs.groupBy("first_cuisine").agg(
+        F.count("*").alias("customers"),
+        F.count_if("_repeat").alias("repeat_customers"),
+        F.count_if("_switched").alias("switched_customers"),
+    ).withColumn("pct_switched", pct(F.col("switched_customers"), F.col("repeat_customers")))
+
+
 RESTAURANT_RATING_TREND_SQL = """
 WITH d AS (
   SELECT DISTINCT order_id, restaurant_name, order_date, rating FROM food_orders
@@ -403,3 +445,40 @@ SELECT *,
                    AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(5, 1)) END AS pct_low_ratings
 FROM g
 """
+
+CUISINE_SWITCHING_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, cuisine_type FROM food_orders
+  WHERE order_status = 'Delivered' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+f AS (
+  SELECT customer_id, order_date, order_id, cuisine_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+                                 ORDER BY order_date, order_id, cuisine_type NULLS FIRST) AS rn
+    FROM d) WHERE rn = 1
+),
+s AS (
+  SELECT customer_id, cuisine_type FROM (
+    SELECT d.customer_id, d.cuisine_type,
+           row_number() OVER (PARTITION BY d.customer_id
+                              ORDER BY d.order_date, d.order_id, d.cuisine_type NULLS FIRST) AS rn
+    FROM d JOIN f USING (customer_id)
+    WHERE d.order_date > f.order_date OR (d.order_date = f.order_date AND d.order_id > f.order_id)
+  ) WHERE rn = 1
+),
+p AS (
+  SELECT f.cuisine_type AS first_cuisine, s.customer_id IS NOT NULL AS is_repeat,
+         s.customer_id IS NOT NULL AND s.cuisine_type IS DISTINCT FROM f.cuisine_type AS switched
+  FROM f LEFT JOIN s USING (customer_id)
+),
+g AS (
+  SELECT first_cuisine, count(*) AS customers, count(*) FILTER (WHERE is_repeat) AS repeat_customers,
+         count(*) FILTER (WHERE switched) AS switched_customers
+  FROM p GROUP BY first_cuisine
+)
+SELECT *,
+       CASE WHEN repeat_customers > 0 THEN
+         CAST(CAST((2000 * switched_customers + repeat_customers) // (2 * repeat_customers)
+                   AS DECIMAL(38, 0)) * 0.1 AS DECIMAL(5, 1)) END AS pct_switched
+FROM g
+"""

@@ -262,6 +262,10 @@ def area_delivery_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return trends.area_delivery_trend(t.read_orders(spark, root), t.read_customers(spark, root))
 
 
+def cuisine_switching_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.cuisine_switching(t.read_orders(spark, root))
+
+
 def rfm_report(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The RFM customer table, segment summary and area churn, all from one scoring, all
     written; returns the customer table as written."""
