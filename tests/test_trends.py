@@ -62,7 +62,8 @@ def test_lifetime_value_windows_and_observation(spark):
         order(10, None, D(2023, 1, 2), value="7.00"),
         order(11, 2, None, value="7.00"),
     ]
-    got = {r.cohort_month: r for r in trends.customer_lifetime_value(orders_df(spark, rows)).collect()}
+    ltv = trends.customer_lifetime_value(orders_df(spark, rows))
+    got = {r.cohort_month: r for r in ltv.collect()}
     jan = got["2023-01"]
     assert jan.cohort_customers == 2
     # 3 months: 100 + 10 + 33.33 over 2 customers
@@ -80,7 +81,8 @@ def test_lifetime_value_zero_when_nothing_delivered(spark):
         order(1, 1, D(2023, 1, 5), status="Cancelled"),
         order(2, 2, D(2023, 6, 5)),
     ]
-    got = {r.cohort_month: r for r in trends.customer_lifetime_value(orders_df(spark, rows)).collect()}
+    ltv = trends.customer_lifetime_value(orders_df(spark, rows))
+    got = {r.cohort_month: r for r in ltv.collect()}
     assert got["2023-01"].ltv_3m == Decimal("0.00")
     assert got["2023-01"].ltv_6m is None
 

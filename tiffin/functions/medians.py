@@ -24,7 +24,9 @@ def ranked_histogram(hist: DataFrame, group: list[str], value: str, weight: str)
     running = in_group.orderBy(F.col(value).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return hist.withColumns({"_cum": F.sum(weight).over(running), "_n": F.sum(weight).over(in_group)})
+    return hist.withColumns(
+        {"_cum": F.sum(weight).over(running), "_n": F.sum(weight).over(in_group)}
+    )
 
 
 def median_of(value: str, precision: int = 6) -> Column:
