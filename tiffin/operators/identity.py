@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from tiffin.functions.exprs import fold_text
 from tiffin.session import materialize
 
-MAX_ROUNDS = 64
-
 
 def _star_edges(records: DataFrame, key_col: str) -> DataFrame:
     keyed = records.select("customer_id", fold_text(F.col(key_col)).alias("_key")).where(
@@ -47,32 +45,28 @@ def person_links(records: DataFrame, keys: tuple[str, ...] = ("email", "username
     return both.distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected group, for ``nodes(id)`` and ``edges(src,
-    dst)`` (both directions present)."""
+    dst)`` (both directions present).  Runs until no label changes."""
     edges = materialize(edges)
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         incoming = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
+            F.col("dst").alias("id"), "label", F.lit(None).alias("before")
         )
         best = (
-            labels.unionByName(incoming).groupBy("id").agg(F.min("label").alias("label"))
-        )
-        best = materialize(best)
-        pointers = best.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
-        jumped = best.join(pointers, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label")
+            labels.withColumn("before", F.col("label")).unionByName(incoming)
+            .groupBy("id").agg(F.min("label").alias("label"), F.max("before").alias("before"))
         )
-        updated = materialize(jumped)
-        previous = labels.withColumnRenamed("label", "_before")
-        changed = (
-            updated.join(previous, "id").where(F.col("label") != F.col("_before")).limit(1).count()
+        pointers = labels.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
+        moved = materialize(
+            best.join(pointers, "label", "left").select(
+                "id", F.least("label", F.coalesce("_jump", "label")).alias("label"), "before"
+            )
         )
-        labels = updated
-        if changed == 0:
+        labels = moved.select("id", "label")
+        if moved.where(F.col("label") != F.col("before")).isEmpty():
             return labels
-    raise RuntimeError(f"connected groups did not settle within {max_rounds} rounds")
 
 
 def duplicate_customer_resolution(customers: DataFrame) -> DataFrame:
