@@ -111,10 +111,7 @@ def find_test_items(
                 [*chunk.rows.columns, *new], [*chunk.rows.schema.names, *added]
             )
 
-    schema = docs.schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
-    return docs.mapInArrow(scan, schema)
+    return docs.mapInArrow(scan, texts.with_columns(docs.schema, added))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.0) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 21
 
@@ -151,3 +152,9 @@ def code_points(data: np.ndarray) -> np.ndarray:
     before = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=before[1:])
     return before
+
+
+def with_columns(schema: StructType, added: dict[str, str]) -> StructType:
+    """A new schema with columns added at its end."""
+    new = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
+    return StructType([*schema.fields, *new.fields])

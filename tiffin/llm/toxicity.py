@@ -186,7 +186,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 [*chunk.rows.schema.names, "score", "spans"],
             )
 
-    return docs.mapInArrow(score, docs.schema.add("score", "double").add("spans", SPANS))
+    return docs.mapInArrow(score, texts.with_columns(docs.schema, {"score": "double", "spans": SPANS}))
 
 
 def _spans(chunk: texts.Chunk, words: texts.Words, hits: np.ndarray, n: int) -> list[list[dict]]:
