@@ -166,7 +166,7 @@ def _added_spans(model: ChainModel, chunk: texts.Chunk) -> dict[int, list[Span]]
     for run in np.split(hits, breaks + 1) if len(hits) else ():
         a, b = int(words.start[at[run[0]]]), int(words.end[at[run[-1]]])
         body = raw[a:b]
-        a, b = a + len(body) - len(body.lstrip(b"\"'<([,;:")), b - len(body) + len(body.rstrip(b"\"'>)].,;:!?#$%&*"))
+        a, b = a + len(body) - len(body.lstrip(b"\"'<[,;:")), b - len(body) + len(body.rstrip(b"\"'>)].,;:!?#$%&*"))
         if b > a and _plausible(raw[a:b].decode(), int(tags[run[0]]) - 1):
             text = int(words.text[at[run[0]]])
             base = points[chunk.offsets[text]]
