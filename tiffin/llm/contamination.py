@@ -116,8 +116,8 @@ def find_test_items(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.0) -> DataFrame:
     """``docs`` without the rows of which test items cover more than ``max_hit_share``."""
-    found = find_test_items(docs, benchmark)
-    return found.where(F.col("n_hit") <= max_hit_share * F.col("n_words")).select(docs.columns)
+    found = find_test_items(docs.withColumn("_docs", F.struct("*")).select("text", "_docs"), benchmark)
+    return found.where(F.col("n_hit") <= max_hit_share * F.col("n_words")).select("_docs.*")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,14 @@ class Sequences:
         order = np.argsort(-length, kind="stable")
         return cls(start[order], length[order])
 
+    def pick(self, chosen: np.ndarray) -> tuple[Sequences, np.ndarray]:
+        """Some of the sequences on their own, and the positions of their tokens."""
+        length = self.length[chosen]
+        ends = np.cumsum(length)
+        total = int(ends[-1]) if len(ends) else 0
+        at = np.repeat(self.start[chosen] - (ends - length), length) + np.arange(total)
+        return Sequences(ends - length, length), at
+
     def steps(self) -> Iterator[np.ndarray]:
         """Token positions of step 0, 1, ... of all sequences that reach it."""
         if len(self.length):
@@ -56,7 +64,7 @@ class ChainModel:
 
     def _messages(self, scores: np.ndarray, seqs: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Scaled potentials, forward and backward messages."""
-        own = np.exp(scores - scores.max(axis=1, keepdims=True))
+        own = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -60.0))
         moves = np.exp(self.moves)
         forward, backward = np.empty_like(own), np.ones_like(own)
         steps = list(seqs.steps())

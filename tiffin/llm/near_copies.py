@@ -208,6 +208,14 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return members.join(first, "label").select("doc_id", "class_id", "n_links")
 
 
+def keep_one_per_group(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with its first row of each group of near copies, all columns unchanged."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_copy_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), threshold)
+    first = groups.where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
+
+
 def _labels(links: DataFrame) -> DataFrame:
     """The connected group of each linked text: (key, label)."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -268,10 +268,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
     )
 
 
-def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 2048 tokens.
+def tokenizer_file() -> str:
+    """The tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
-    The tokenizer file is looked up in the folder that TOKENIZER_DIR names.
-    """
-    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack_documents(read_table(spark, root, "documents"), path).drop("ids")
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, root, "documents"), tokenizer_file()).drop("ids")

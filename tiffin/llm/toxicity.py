@@ -21,10 +21,12 @@ from tiffin.llm.crf import ChainModel, Sequences, fit
 from tiffin.sources.tables import read_table
 
 #: Bounds of the training sample: labelled documents per class and UTF-8 bytes of their texts.
-MAX_TOXIC_DOCS, MAX_CLEAN_DOCS, MAX_SAMPLE_BYTES = 3_000, 6_000, 30_000_000
+MAX_TOXIC_DOCS, MAX_CLEAN_DOCS, MAX_SAMPLE_BYTES = 1_500, 3_000, 10_000_000
 MAX_SEQUENCE = 256
 N_SLOTS = 1 << 20
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 8)
+#: Marginals below this are ordinary words; many of them must not make a long text toxic.
+LEAST_MARGINAL = 0.3
 SPANS = "array<struct<start: long, end: long>>"
 
 _SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
@@ -35,15 +37,25 @@ class ToxicityModel:
     """``tokens`` is None when the labels did not hold both classes; then ``base`` is the score."""
 
     tokens: ChainModel | None
+    #: The feature key that owns each slot; other keys that fall there have no weight.
+    owners: np.ndarray | None = None
     weight: float = 0.0
     bias: float = 0.0
     base: float = 0.0
 
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each feature; the last slot, of weight 0, for features never learned."""
+        slot = (keys >> np.uint64(44)).astype(np.int64)
+        return np.where(self.owners[slot] == keys, slot, N_SLOTS)
+
 
 def token_features(chunk: texts.Chunk) -> tuple[texts.Words, np.ndarray, Sequences]:
-    """Words of the chunk, the slots of each (the word and its stems), and its sentences."""
-    words = texts.find_words(chunk, texts.PLAIN_WORD, fold_case=True)
-    lower = np.append(texts.LOWER[chunk.data], np.zeros(8, np.uint8))
+    """Words of the chunk, the feature keys of each (the word and its stems), and its sentences."""
+    lower = texts.LOWER[chunk.data]
+    accented = np.flatnonzero((lower[:-1] == 0xC3) & (lower[1:] >= 0x80) & (lower[1:] <= 0x9E)) + 1
+    lower[accented[lower[accented] != 0x97]] += 32  # capitals from À to Þ; 0x97 is a sign
+    words = texts.find_words(texts.Chunk(chunk.rows, lower, chunk.offsets), texts.PLAIN_WORD)
+    lower = np.append(lower, np.zeros(8, np.uint8))
     head = np.zeros(len(words), np.uint64)
     columns = [words.key]
     for i in range(max(STEM_BYTES)):
@@ -51,13 +63,13 @@ def token_features(chunk: texts.Chunk) -> tuple[texts.Words, np.ndarray, Sequenc
         head |= byte.astype(np.uint64) << np.uint64(8 * i)
         if i + 1 in STEM_BYTES:
             columns.append(texts.scramble(head + np.uint64((i + 1) << 56)))
-    slots = np.stack([(c >> np.uint64(44)).astype(np.int64) for c in columns], axis=1)
+    keys = np.stack(columns, axis=1)
     ends = np.zeros(len(chunk.data) + 1, np.int64)
     np.cumsum(_SENTENCE_END[chunk.data], out=ends[1:])
     sentence = ends[words.start]
     first = np.ones(len(words), bool)
     first[1:] = (sentence[1:] != sentence[:-1]) | (words.text[1:] != words.text[:-1])
-    return words, slots, Sequences.split(first, MAX_SEQUENCE)
+    return words, keys, Sequences.split(first, MAX_SEQUENCE)
 
 
 def _distinct(words: texts.Words, n: int) -> np.ndarray:
@@ -74,15 +86,13 @@ def _distinct(words: texts.Words, n: int) -> np.ndarray:
     return keep
 
 
-def _marker_slots(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Slots found in toxic texts far more often than chance allows."""
+def _markers(features: np.ndarray, n: int, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which of ``n`` features stand in toxic texts far more often than chance allows."""
     share = toxic.mean()
-    found = np.unique(slots + text[:, None] * N_SLOTS)
-    text, slot = np.divmod(found, N_SLOTS)
-    bad = np.bincount(slot[toxic[text]], minlength=N_SLOTS).astype(float)
-    good = np.bincount(slot[~toxic[text]], minlength=N_SLOTS).astype(float)
-    evidence = bad * np.log(1 / share) - good * 4 * np.log(1 / share)
-    return (evidence > 12) & (bad >= 5)
+    found = np.unique(features + text[:, None] * n)
+    in_toxic = toxic[found // n]
+    bad, good = (np.bincount(found[which] % n, minlength=n) for which in (in_toxic, ~in_toxic))
+    return ((bad - 4.0 * good) * np.log(1 / share) > 12) & (bad >= 5)
 
 
 def train(texts_: list[str], labels: list[int]) -> ToxicityModel:
@@ -91,19 +101,28 @@ def train(texts_: list[str], labels: list[int]) -> ToxicityModel:
     if len(toxic) == 0 or toxic.all() or not toxic.any():
         return ToxicityModel(None, base=float(toxic.mean()) if len(toxic) else 0.0)
     data, offsets = texts.text_bytes(pa.array(texts_, pa.string()))
-    words, slots, seqs = token_features(texts.Chunk(None, data, offsets))
-    keep = _distinct(words, len(toxic))
-    own = keep[words.text]
-    markers = _marker_slots(slots[own], words.text[own], toxic)
-    tags = (markers[slots].any(axis=1) & toxic[words.text]).astype(np.int64)
+    words, keys, seqs = token_features(texts.Chunk(None, data, offsets))
+    known, features = np.unique(keys, return_inverse=True)
+    features = features.reshape(keys.shape)
+    keep = _distinct(words, len(toxic))[words.text]
+    markers = _markers(features[keep], len(known), words.text[keep], toxic)
+    tags = (markers[features].any(axis=1) & toxic[words.text]).astype(np.int64)
 
     # All sentences with toxic words, and as many others as are needed to see ordinary words.
-    any_tag = np.add.reduceat(np.append(tags, 0), np.sort(seqs.start)) > 0
-    chosen = any_tag | (texts.scramble(np.arange(len(any_tag), dtype=np.uint64)) % np.uint64(8) == 0)
-    chosen = chosen[np.searchsorted(np.sort(seqs.start), seqs.start)]
-    model = fit(slots, tags, Sequences(seqs.start[chosen], seqs.length[chosen]), N_SLOTS, 2)
-
-    amount = np.log(expected_toxic(model, words, slots, seqs, len(toxic))[1] + 0.01)
+    any_tag = np.array([tags[a : a + n].any() for a, n in zip(seqs.start, seqs.length)], bool)
+    chosen = any_tag | (texts.scramble(seqs.start.astype(np.uint64)) % np.uint64(16) == 0)
+    near, at = seqs.pick(chosen)
+    used, own = np.unique(features[at], return_inverse=True)
+    small = fit(own.reshape(-1, keys.shape[1]), tags[at], near, len(used), 2, steps=60)
+
+    # Of features that share a slot, the one with the larger weight owns it.
+    order = np.argsort(np.abs(small.slots[:, 1] - small.slots[:, 0]))
+    slot = (known[used[order]] >> np.uint64(44)).astype(np.int64)
+    owners, weights = np.zeros(N_SLOTS, np.uint64), np.zeros((N_SLOTS + 1, 2), np.float32)
+    owners[slot], weights[slot] = known[used[order]], small.slots[order]
+    model = ToxicityModel(ChainModel(weights, small.moves), owners)
+
+    amount = np.log(expected_toxic(model, words, keys, seqs, len(toxic))[1] + 0.01)
     weight, bias = 1.0, 0.0
     for _ in range(50):  # Newton's method, with a small penalty
         p = 1 / (1 + np.exp(-np.clip(weight * amount + bias, -30, 30)))
@@ -112,17 +131,31 @@ def train(texts_: list[str], labels: list[int]) -> ToxicityModel:
         curve = (x * (p * (1 - p) + 1e-6)) @ x.T + np.diag([0.1, 1e-6])
         step = np.linalg.solve(curve, gradient)
         weight, bias = weight + np.clip(step[0], -1, 1), bias + np.clip(step[1], -1, 1)
-    return ToxicityModel(model, float(weight), float(bias))
+    model.weight, model.bias = float(weight), float(bias)
+    return model
 
 
 def expected_toxic(
-    model: ChainModel, words: texts.Words, slots: np.ndarray, seqs: Sequences, n: int
+    model: ToxicityModel, words: texts.Words, keys: np.ndarray, seqs: Sequences, n: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's marginal of "toxic", and their sum per text."""
-    if not len(words):
-        return np.zeros(0), np.zeros(n)
-    each = model.marginals(slots, seqs)[:, 1]
-    return each, np.bincount(words.text, each, minlength=n)
+    """Each word's marginal of "toxic", and per text the sum of the marked ones."""
+    each = np.zeros(len(words))
+    if len(words):
+        # Neighbours change the odds of a word by this much at most; sentences in which no word can
+        # reach the least marginal need no pass.
+        chain, slots = model.tokens, model.slots(keys)
+        own = chain.slots[:, 1] - chain.slots[:, 0]
+        odds = own[slots[:, 0]]
+        for column in slots.T[1:]:
+            odds += own[column]
+        moves = chain.moves
+        bound = (moves[:, 1] - moves[:, 0]).max() + (moves[1] - moves[0]).max()
+        possible = odds + bound > np.log(LEAST_MARGINAL / (1 - LEAST_MARGINAL)) - 0.01
+        before = np.concatenate([[0], np.cumsum(possible)])
+        some = before[seqs.start + seqs.length] > before[seqs.start]
+        near, at = seqs.pick(some)
+        each[at] = chain.marginals(slots[at], near)[:, 1]
+    return each, np.bincount(words.text, np.where(each > LEAST_MARGINAL, each, 0), minlength=n)
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
@@ -175,8 +208,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             if m.tokens is None:
                 scores, spans = np.full(n, m.base), [[]] * n
             else:
-                words, slots, seqs = token_features(chunk)
-                each, total = expected_toxic(m.tokens, words, slots, seqs, n)
+                words, keys, seqs = token_features(chunk)
+                each, total = expected_toxic(m, words, keys, seqs, n)
                 z = m.weight * np.log(total + 0.01) + m.bias
                 scores = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
                 spans = _spans(chunk, words, np.flatnonzero(each > 0.5), n)
@@ -213,6 +246,12 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text is likelier toxic than not, by a model of ``labels``."""
+    scored = score_toxicity(docs.withColumn("_docs", F.struct("*")).select("text", "_docs"), train_on_tables(docs, labels))
+    return scored.where(F.col("score") < 0.5).select("_docs.*")
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document in the ``documents`` table."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
