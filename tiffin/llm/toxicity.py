@@ -21,7 +21,7 @@ from tiffin.llm.crf import ChainModel, Sequences, fit
 from tiffin.sources.tables import read_table
 
 #: Bounds of the training sample: labelled documents per class and UTF-8 bytes of their texts.
-MAX_TOXIC_DOCS, MAX_CLEAN_DOCS, MAX_SAMPLE_BYTES = 1_500, 3_000, 10_000_000
+MAX_TOXIC_DOCS, MAX_CLEAN_DOCS, MAX_SAMPLE_BYTES = 1_500, 3_000, 6_000_000
 MAX_SEQUENCE = 256
 N_SLOTS = 1 << 20
 STEM_BYTES = (4, 5, 6, 8)
