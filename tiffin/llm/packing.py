@@ -96,7 +96,7 @@ class WordTokenizer:
         if len(self.keys) > MAX_KNOWN_WORDS:
             self.keys, self.first, self.count = self.keys[:0], self.first[:0], self.count[:0]
             self.ids = self.ids[:0]
-        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        new = np.searchsorted(self.keys, distinct, "right") == np.searchsorted(self.keys, distinct)
         if new.any():
             self._learn(raw, start[at[new]], end[at[new]], distinct[new])
         place = np.searchsorted(self.keys, distinct)
