@@ -105,9 +105,10 @@ def order_gap_events(orders: DataFrame, gap_days: int = LONG_GAP_DAYS) -> DataFr
     )
 
 
-def _delivered_days(orders: DataFrame) -> DataFrame:
-    """(customer, day) pairs with a delivered order, with the number of distinct orders."""
-    rows = delivered_distinct(orders, "customer_id", "order_date")
+def _delivered_days(orders: DataFrame, *columns: str) -> DataFrame:
+    """(customer, day) pairs with a delivered order, with the number of distinct orders; orders
+    that differ in one of ``columns`` are distinct too."""
+    rows = delivered_distinct(orders, "customer_id", "order_date", *columns)
     return rows.groupBy("customer_id", "order_date").agg(F.count("*").alias("_n_day"))
 
 
@@ -137,15 +138,16 @@ def win_backs(orders: DataFrame, gap_days: int = LONG_GAP_DAYS, k: int = 10) ->
     )
 
 
-def delivered_gaps(orders: DataFrame) -> DataFrame:
+def delivered_gaps(orders: DataFrame, *columns: str) -> DataFrame:
     """Gaps in days between consecutive delivered orders of each customer, as weighted rows
     (``customer_id``, ``gap``, ``_w``): ``_w`` gaps of ``gap`` days.
 
     A day with ``n`` orders contributes one gap to the previous day and ``n - 1`` same-day gaps
     of 0, so the window runs over (customer, day) rows, bounded by the calendar.  Orders without
-    a date start no gap and end none.
+    a date start no gap and end none.  Rows of one order that differ in ``columns`` are orders of
+    their own.
     """
-    days = _delivered_days(orders)
+    days = _delivered_days(orders, *columns)
     days = days.withColumn("_prev", F.lag("order_date").over(_day_window()))
     to_previous = days.where(F.col("_prev").isNotNull()).select(
         "customer_id",
@@ -167,7 +169,7 @@ def gap_length_distribution(
     A day with ``n`` orders contributes one gap to the previous day and ``n - 1`` same-day gaps
     of 0, so the work is over (customer, day) rows.
     """
-    gaps = delivered_gaps(orders)
+    gaps = delivered_gaps(orders, "order_value")  # the rows that order_sequence has
     band_start = F.least(F.lit(cap), (F.floor(F.col("gap") / band) * band).cast("int"))
     return gaps.groupBy(band_start.cast("int").alias("band_start")).agg(
         F.sum("_w").cast("bigint").alias("gaps"),
@@ -565,7 +567,7 @@ LIMIT 10
 
 GAP_LENGTH_DISTRIBUTION_SQL = """
 WITH d AS (
-  SELECT DISTINCT order_id, customer_id, order_date FROM food_orders
+  SELECT DISTINCT order_id, customer_id, order_date, order_value FROM food_orders
   WHERE order_status = 'Delivered'
 ),
 s AS (

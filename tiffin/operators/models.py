@@ -72,10 +72,13 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def _refine(points: DataFrame, centers: list[list[float]], max_steps: int = 100):
-    """Exact Lloyd steps from ``centers`` until the assignment is stable."""
+def _refine(points: DataFrame, centers: list[list[float]]):
+    """Exact Lloyd steps from ``centers`` until no customer changes cluster.
+
+    Each step lowers the total distance, so no assignment comes back and the steps end.
+    """
     assigned = materialize(points.withColumn("cluster", _nearest(centers)))
-    for _ in range(max_steps):
+    while True:
         rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
         means = {r["cluster"]: [r[f] for f in FEATURES] for r in rows}
         if len(means) < len(centers):
@@ -101,8 +104,7 @@ def _refine(points: DataFrame, centers: list[list[float]], max_steps: int = 100)
         )
         assigned, centers = reassigned, new_centers
         if moved == 0:
-            break
-    return assigned, centers
+            return assigned, centers
 
 
 def rfm_kmeans_clusters(orders: DataFrame, k: int = CLUSTERS, seed: int = 11) -> DataFrame:

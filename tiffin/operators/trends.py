@@ -233,18 +233,13 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
     rows = cohorts._dated_customer_orders(orders, "order_value", "order_status")
     first = cohorts._first_dates(rows.select("customer_id", "order_date"))
     order_month = month_label(F.col("order_date"))
-    tagged = (
+    # Summed per customer and month before the join, so that a frequent customer stays small.
+    per_customer = (
         rows.where(delivered_mask())
+        .groupBy(order_month.alias("order_month"), "customer_id")
+        .agg(F.sum("order_value").alias("_value"))
         .join(first, "customer_id")
-        .select(
-            "customer_id",
-            "order_value",
-            order_month.alias("order_month"),
-            (month_label(F.col("_first")) == order_month).alias("_new"),
-        )
-    )
-    per_customer = tagged.groupBy("order_month", "customer_id", "_new").agg(
-        F.sum("order_value").alias("_value")
+        .withColumn("_new", month_label(F.col("_first")) == F.col("order_month"))
     )
     new = F.col("_new")
     monthly = per_customer.groupBy("order_month").agg(
@@ -274,31 +269,26 @@ def cuisine_switching(orders: DataFrame) -> DataFrame:
 
     Orders are taken in (date, order id) order; the NULL cuisine is a cuisine of its own, and a
     repeated order id with another cuisine counts as one order (its smallest cuisine).  Orders
-    without a customer id or a date are left out.  The first and second orders are minimum
-    aggregates (combined map-side), never a window over one customer's orders.
+    without a customer id or a date are left out.  Each task keeps only its two earliest orders of a
+    customer before the shuffle, so a frequent customer stays small.
     """
     rows = delivered_distinct(orders, "customer_id", "order_date", "cuisine_type").where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
-    key = F.struct("order_date", "order_id", "cuisine_type")
-    first = rows.groupBy("customer_id").agg(F.min(key).alias("_first"))
-    later = (F.col("order_date") > F.col("_first.order_date")) | (
-        (F.col("order_date") == F.col("_first.order_date"))
-        & (F.col("order_id") > F.col("_first.order_id"))
+    orders_of_day = rows.groupBy("customer_id", "order_date", "order_id").agg(
+        F.min(F.struct("cuisine_type")).alias("_cuisine")
     )
-    second = (
-        rows.join(first, "customer_id")
-        .where(later)
-        .groupBy("customer_id")
-        .agg(F.min(key).alias("_second"))
+    earliest = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    two = orders_of_day.withColumn("_n", F.row_number().over(earliest)).where(F.col("_n") <= 2)
+    both = two.groupBy("customer_id").agg(
+        F.max(F.when(F.col("_n") == 1, F.col("_cuisine"))).alias("_first"),
+        F.max(F.when(F.col("_n") == 2, F.col("_cuisine"))).alias("_second"),
     )
-    pairs = first.join(second, "customer_id", "left").select(
+    second = F.col("_second")
+    pairs = both.select(
         F.col("_first.cuisine_type").alias("first_cuisine"),
-        F.col("_second").isNotNull().alias("_repeat"),
-        (
-            F.col("_second").isNotNull()
-            & ~F.col("_second.cuisine_type").eqNullSafe(F.col("_first.cuisine_type"))
-        ).alias("_switched"),
+        second.isNotNull().alias("_repeat"),
+        (second.isNotNull() & ~second.eqNullSafe(F.col("_first"))).alias("_switched"),
     )
     return pairs.groupBy("first_cuisine").agg(
         F.count("*").alias("customers"),
@@ -307,6 +297,88 @@ def cuisine_switching(orders: DataFrame) -> DataFrame:
     ).withColumn("pct_switched", pct(F.col("switched_customers"), F.col("repeat_customers")))
 
 
+def restaurant_new_customer_share(orders: DataFrame) -> DataFrame:
+    """Per restaurant name as written: delivered orders, those that are their customer's first, and
+    the share of first orders (1 place), to see which restaurants bring in new customers.
+
+    A customer's first order is the earliest by date, order id and name (NULL first).  Orders
+    without a customer id or a date are left out.
+    """
+    rows = delivered_distinct(orders, "customer_id", "order_date", "restaurant_name").where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    first = rows.groupBy("customer_id").agg(
+        F.min(F.struct("order_date", "order_id", "restaurant_name"))["restaurant_name"].alias("restaurant_name")
+    )
+    counts = rows.groupBy("restaurant_name").agg(F.count("*").alias("n"), F.lit(0).cast("bigint").alias("f"))
+    firsts = first.groupBy("restaurant_name").agg(F.lit(0).cast("bigint").alias("n"), F.count("*").alias("f"))
+    return (
+        counts.unionByName(firsts).groupBy("restaurant_name")
+        .agg(F.sum("n").alias("delivered_orders"), F.sum("f").alias("first_orders"))
+        .withColumn("new_customer_pct", pct(F.col("first_orders"), F.col("delivered_orders")))
+    )
+
+
+def weekday_order_pattern(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer area as written and weekday (1 is Monday): delivered orders, revenue, rated and
+    low-rated orders and their share (1 place), to plan delivery capacity.
+
+    Orders of unknown customers or without a date are left out.
+    """
+    low = F.col("rating") < F.lit(LOW_RATING)
+    # One row per customer and weekday before the join, so that a frequent customer stays small.
+    per_customer = (
+        delivered_distinct(orders, "customer_id", "order_date", "order_value", "rating")
+        .where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", (F.weekday("order_date") + 1).alias("weekday"))
+        .agg(
+            F.count("*").alias("n"), F.sum("order_value").alias("value"),
+            F.count("rating").alias("rated"), F.count_if(low).alias("low"),
+        )
+    )
+    by_area = per_customer.join(customers.select("customer_id", "city_area"), "customer_id").groupBy(
+        "city_area", "weekday"
+    )
+    return by_area.agg(
+        F.sum("n").alias("delivered_orders"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast(T.DecimalType(18, 2)).alias("revenue"),
+        F.sum("rated").alias("rated_orders"),
+        F.sum("low").alias("low_rating_orders"),
+    ).withColumn("pct_low_ratings", pct(F.col("low_rating_orders"), F.col("rated_orders")))
+
+
+RESTAURANT_NEW_CUSTOMER_SHARE_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, restaurant_name FROM food_orders
+  WHERE order_status = 'Delivered' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+r AS (
+  SELECT restaurant_name, row_number() OVER (PARTITION BY customer_id
+         ORDER BY order_date, order_id, restaurant_name NULLS FIRST) AS n FROM d
+)
+SELECT restaurant_name, count(*) AS delivered_orders, count(*) FILTER (WHERE n = 1) AS first_orders,
+       CAST(CAST((2000 * count(*) FILTER (WHERE n = 1) + count(*)) // (2 * count(*)) AS DECIMAL(38, 0)) * 0.1
+            AS DECIMAL(5, 1)) AS new_customer_pct
+FROM r GROUP BY 1
+"""
+
+WEEKDAY_ORDER_PATTERN_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, customer_id, order_date, order_value, rating FROM food_orders
+  WHERE order_status = 'Delivered' AND order_date IS NOT NULL
+),
+c AS (
+  SELECT c.city_area, CAST(isodow(order_date) AS INTEGER) AS weekday, count(*) AS delivered_orders,
+         CAST(coalesce(sum(order_value), 0) AS DECIMAL(18, 2)) AS revenue, count(rating) AS rated_orders,
+         count(*) FILTER (WHERE rating < 3.5) AS low_rating_orders
+  FROM d JOIN diners AS c USING (customer_id) GROUP BY 1, 2
+)
+SELECT *, CASE WHEN rated_orders > 0 THEN
+         CAST(CAST((2000 * low_rating_orders + rated_orders) // (2 * rated_orders) AS DECIMAL(38, 0)) * 0.1
+              AS DECIMAL(5, 1)) END AS pct_low_ratings
+FROM c
+"""
+
 RESTAURANT_RATING_TREND_SQL = """
 WITH d AS (
   SELECT DISTINCT order_id, restaurant_name, order_date, rating FROM food_orders

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tiffin.operators import churn, cohorts, delivery, merges, quality, restaurants, rfm, trends
 from tiffin.sources import feeds
 from tiffin.sources import tables as t
+from tiffin.sources.csv_files import csv_lines
 from tiffin.sources.catalog import DEFAULT_NAMESPACE, replace_table
 from tiffin.session import materialize
 
@@ -194,6 +195,14 @@ def restaurant_rating_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return trends.restaurant_rating_trend(t.read_orders(spark, root))
 
 
+def restaurant_new_customer_share_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.restaurant_new_customer_share(t.read_orders(spark, root))
+
+
+def weekday_order_pattern_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.weekday_order_pattern(t.read_orders(spark, root), t.read_customers(spark, root))
+
+
 def delivery_restaurant_report(
     spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
@@ -374,24 +383,61 @@ def listed_vs_observed_rating_job(spark: SparkSession, root: str) -> DataFrame:
 # --- feeds, merges and setup -------------------------------------------------------------
 
 
-def load_order_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.load_order_feed(t.read_order_feed(spark, root))
+def _load(lines: DataFrame, load, rules, name: str, namespace: str) -> DataFrame:
+    """Write the table ``name`` and its rejected lines; return the table as read back."""
+    replace_table(feeds.rejected_lines(lines, rules, name), f"{namespace}.{name}_quarantine")
+    return replace_table(load(lines), f"{namespace}.{name}")
 
 
-def load_customer_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.load_customer_feed(t.read_customer_feed(spark, root))
+def load_order_feed_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    lines = t.read_order_feed(spark, root)
+    return _load(lines, feeds.load_order_feed, feeds.ORDER_RULES, feeds.SOURCE_ORDERS, namespace)
+
+
+def load_customer_feed_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    lines = t.read_customer_feed(spark, root)
+    return _load(
+        lines, feeds.load_customer_feed, feeds.CUSTOMER_RULES, feeds.SOURCE_CUSTOMERS, namespace
+    )
 
 
-def load_restaurant_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.load_restaurant_feed(t.read_restaurant_feed(spark, root))
+def load_restaurant_feed_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    lines = t.read_restaurant_feed(spark, root)
+    return _load(
+        lines, feeds.load_restaurant_feed, feeds.RESTAURANT_RULES, feeds.SOURCE_RESTAURANTS, namespace
+    )
 
 
-def quarantine_bad_feed_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.quarantine_bad_feed_lines(
+def load_csv_files(
+    spark: SparkSession, customers: str, restaurants: str, orders: str,
+    namespace: str = DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Load three CSV paths into the customers, restaurants and orders tables, each with its
+    rejected lines beside it, and return the orders table."""
+    for path, load, rules, name in (
+        (customers, feeds.load_customer_feed, feeds.CUSTOMER_RULES, feeds.SOURCE_CUSTOMERS),
+        (restaurants, feeds.load_restaurant_feed, feeds.RESTAURANT_RULES, feeds.SOURCE_RESTAURANTS),
+        (orders, feeds.load_order_feed, feeds.ORDER_RULES, feeds.SOURCE_ORDERS),
+    ):
+        loaded = _load(csv_lines(spark, path, rules), load, rules, name, namespace)
+    return loaded
+
+
+def quarantine_bad_feed_lines_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    bad = feeds.quarantine_bad_feed_lines(
         t.read_order_feed(spark, root),
         t.read_customer_feed(spark, root),
         t.read_restaurant_feed(spark, root),
     )
+    return replace_table(bad, f"{namespace}.quarantine")
 
 
 def column_type_violations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -402,14 +448,22 @@ def feed_arrival_lateness_job(spark: SparkSession, root: str) -> DataFrame:
     return feeds.feed_arrival_lateness(t.read_order_feed(spark, root))
 
 
-def merge_order_corrections_job(spark: SparkSession, root: str) -> DataFrame:
-    return merges.merge_order_corrections(t.read_orders(spark, root), t.read_order_feed(spark, root))
+def merge_order_corrections_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    merged = merges.merge_order_corrections(
+        t.read_orders(spark, root), t.read_order_feed(spark, root)
+    )
+    return replace_table(merged, f"{namespace}.orders_merged")
 
 
-def merge_customer_updates_job(spark: SparkSession, root: str) -> DataFrame:
-    return merges.merge_customer_updates(
+def merge_customer_updates_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    merged = merges.merge_customer_updates(
         t.read_customers(spark, root), t.read_customer_feed(spark, root)
     )
+    return replace_table(merged, f"{namespace}.customers_merged")
 
 
 def orphan_orders_after_customer_merge_job(spark: SparkSession, root: str) -> DataFrame:

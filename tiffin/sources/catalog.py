@@ -1,8 +1,9 @@
 """Writing result tables: create the namespace, replace a table atomically, read it back.
 
-Each write goes to a fresh version folder under the namespace's location.  Only when Spark's
-commit protocol has finished the whole folder is the catalog entry pointed at it, so readers
-see either the old table or the new one, never a half-written one.  A run stopped part-way
+Each write goes to a fresh version folder under the namespace's location.  A table is a view of
+its current folder.  Only when Spark's commit protocol has finished the whole folder is the view
+replaced, in one catalog change and whatever the new columns are, so readers see either the old
+table or the new one, never a half-written one or none.  A run stopped part-way
 leaves an unreferenced folder and the old table intact; rerunning writes a new version and
 points the table at it.  Earlier versions are left in place for the storage's retention rules:
 this code only removes what it created in the same run.
@@ -43,14 +44,5 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     version = f"{location}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(version)
     qualified = f"`{ns}`.`{name}`"
-    if spark.catalog.tableExists(f"{ns}.{name}"):
-        old_schema = spark.table(qualified).schema
-        if old_schema == spark.read.parquet(version).schema:
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
-        else:
-            spark.sql(f"DROP TABLE {qualified}")
-            spark.catalog.createTable(f"{ns}.{name}", path=version, source="parquet")
-    else:
-        spark.catalog.createTable(f"{ns}.{name}", path=version, source="parquet")
-    spark.catalog.refreshTable(f"{ns}.{name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{version}`")
     return spark.table(qualified)
