@@ -8,6 +8,7 @@ over a document, its score.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -238,7 +239,17 @@ def _spans(chunk: texts.Chunk, words: texts.Words, hits: np.ndarray, n: int) ->
 
 def train_on_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the labelled documents that are not held out (see ``held_out``)."""
-    return train(*sample_labelled(docs, labels.where(~held_out())))
+    sample = list(zip(*sample_labelled(docs, labels.where(~held_out()))))
+    if not sample:
+        return train([], [])
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).to_pydict()
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(train(rows["text"], rows["toxic"]))]})
+
+    # Training needs many times the sample's size, which workers have and the driver may not.
+    rows = docs.sparkSession.createDataFrame(sample, "text string, toxic int").coalesce(1)
+    return pickle.loads(rows.mapInArrow(fit_sample, "model binary").first()[0])
 
 
 def held_out() -> F.Column:
