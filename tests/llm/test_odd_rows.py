@@ -118,6 +118,26 @@ def test_near_copies_match_brute_force(spark):
     assert got == dict(enumerate(parent))
 
 
+def _linked_texts(texts: list[str]) -> np.ndarray:
+    """Which texts reach a similarity of 0.8 with which others, by brute force."""
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    return np.array([[a is not b and len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets])
+
+
+def test_near_copies_among_texts_of_one_form(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_SKETCHES", 50)
+    monkeypatch.setattr(near_copies, "PART_CHARS", 100_000)
+    form, texts = _words(50, 260).split(), []
+    for i in range(150):
+        own = form[:230] + _words(1000 + i, 30).split()
+        texts += [" ".join(own), " ".join(own[:-24] + _words(5000 + i, 24).split())]
+    linked = _linked_texts(texts)
+    assert (linked.sum(axis=1) == 1).all()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+
+
 def test_page_text_loses_what_neighbours_share(spark):
     page = "<nav>menu {0}</nav><div>Site motto</div><div>Story {0} &amp; more<br>text</div><aside>{0}</aside><p>Imprint"
     article = "<body><div>Site</div><article><h1>Copy</h1><p class=ad>buy<p>Body  text</article><footer>{0}</footer>"

@@ -1,20 +1,22 @@
 """Groups of near copies: a Jaccard join on word shingles with Bayesian pruning.
 
-Texts are sketched by MinHash.  Texts that agree on a whole band of hash values share a bucket;
-in each bucket all are paired with its most central text and with one more, never with each
-other, so a bucket of any size gives a linear number of pairs.  A pair's hash values are compared
-a few at a time and the pair is dropped as soon as a similarity of the threshold has become
-improbable.  Survivors are verified exactly on their texts.  Verified links connect groups.
+Texts are sketched by MinHash.  Texts that agree on a whole band of hash values share a bucket, and
+all pairs of a bucket count.  A pair's hash values are compared a few at a time and the pair is
+dropped as soon as a similarity of the threshold has become improbable.  The other pairs connect
+texts to likely groups.  Within these, all pairs of texts are verified exactly.
+
+Large buckets and groups are cut into parts, and each two parts meet in a block of their own.  A
+block returns one row per text, so pairs are never stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import texts
@@ -30,6 +32,12 @@ N_HASHES = BANDS * BAND_ROWS
 #: Values compared before each look at the posterior probability.
 STEP = 20
 TOLERANCE = 1e-6
+#: Sketches in one part of a bucket.
+PART_SKETCHES = 1000
+#: Characters in one part of a group; each text counts as ``TEXT_COST`` more.
+PART_CHARS, TEXT_COST = 1_000_000, 1000
+#: Shingles whose texts are multiplied at once.
+SLAB = 4096
 
 _rng = np.random.default_rng(5)
 _FACTORS = (_rng.integers(0, 1 << 31, N_HASHES, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -93,72 +101,127 @@ def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared + 1
 
 
-def _prune(threshold: float):
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = {n: fewest_matches(n, threshold, TOLERANCE) for n in range(STEP, N_HASHES + 1, STEP)}
-        for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, N_HASHES)
-                for c in ("hashes_a", "hashes_b")
-            )
-            left, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-            for n, least in needed.items():
-                matches[left] += (a[left, n - STEP : n] == b[left, n - STEP : n]).sum(axis=1)
-                left = left[matches[left] >= least]
-            at = pa.array(left)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a").take(at), batch.column("b").take(at), pa.array(matches[left])],
-                ["a", "b", "matches"],
-            )
+def _in_blocks(rows: DataFrame, group: str, cost: Column, part_cost: int) -> DataFrame:
+    """``rows`` (key, ...) dealt so that each two rows of a group meet in a block.
 
-    return prune
+    Rows of a ``block`` follow each other.  Where ``side`` is 0 all pairs of the block belong to
+    it, elsewhere those of different sides; so each pair belongs to exactly one block.
+    """
+    parts = rows.groupBy(group).agg(F.ceil(F.sum(cost) / part_cost).alias("parts"))
+    own, other = F.col("own"), F.col("other")
+    return (
+        rows.join(parts, group)
+        .withColumn("own", F.pmod("key", "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("block", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+        .withColumn("side", F.when(own == other, 0).when(own < other, 1).otherwise(2))
+        .drop(group, "parts", "own", "other")
+        .repartition("block").sortWithinPartitions("block")
+    )
 
 
-def _verify(threshold: float):
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one block after the other."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        first = np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)])
+        for a, b in zip(first, np.append(first[1:], len(block))):
+            if held and block[a] != last:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = block[a]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _connected(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``n`` rows the first row of its group; ``linked`` tells which of some rows
+    have a link to one row."""
+    group, left = np.arange(n), np.arange(n)
+    while len(left):
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            near = linked(reached.pop(), left)
+            group[left[near]] = first
+            reached.extend(left[near])
+            left = left[~near]
+    return group
+
+
+def _likely_links(threshold: float):
+    """Links (a, b) that connect what the likely pairs of each block connect."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        needed = {n: fewest_matches(n, threshold, TOLERANCE) for n in range(STEP, N_HASHES + 1, STEP)}
+        for rows in _blocks(batches):
+            hashes = np.frombuffer(b"".join(rows.column("hashes").to_pylist()), np.uint32).reshape(-1, N_HASHES)
+
+            def likely(row: int, others: np.ndarray) -> np.ndarray:
+                left, matches = np.arange(len(others)), np.zeros(len(others), np.int64)
+                for n, least in needed.items():
+                    matches[left] += (hashes[others[left], n - STEP : n] == hashes[row, n - STEP : n]).sum(axis=1)
+                    left = left[matches[left] >= least]
+                found = np.zeros(len(others), bool)
+                found[left] = True
+                return found
+
+            group = _connected(len(hashes), likely)
+            at = np.flatnonzero(group != np.arange(len(group)))
+            key = rows.column("key")
+            yield pa.RecordBatch.from_arrays([key.take(pa.array(at)), key.take(pa.array(group[at]))], ["a", "b"])
+
+    return link
+
+
+def _similar(text: np.ndarray, key: np.ndarray, n: int, threshold: float) -> np.ndarray:
+    """Which of ``n`` texts reach the threshold with which, from the shingles of all."""
+    order = np.lexsort((text, key))
+    text, key = text[order], key[order]
+    new = np.append(True, key[1:] != key[:-1])
+    once = new | np.append(True, text[1:] != text[:-1])
+    text, column = text[once], np.cumsum(new)[once] - 1
+    size = np.bincount(text, minlength=n)
+    shared = np.bincount(column) > 1
+    text, column = text[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    same = np.zeros((n, n), np.float32)
+    for low in range(0, int(shared.sum()), SLAB):
+        a, b = np.searchsorted(column, [low, low + SLAB])
+        has = np.zeros((n, column[b - 1] - low + 1), np.float32)
+        has[text[a:b], column[a:b] - low] = 1
+        same += has @ has.T
+    return same >= threshold * (size[:, None] + size - same.astype(np.float64))
+
+
+def _verified_links(threshold: float):
+    """Per text of a block: a text of its group there, and its number of links that belong there."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            sets = []
-            for column in ("text_a", "text_b"):
-                data, offsets = texts.text_bytes(batch.column(column))
-                text, key = shingles(texts.Chunk(batch, data, offsets))
-                borders = np.searchsorted(text, np.arange(batch.num_rows + 1))
-                sets.append([np.unique(key[i:j]) for i, j in zip(borders[:-1], borders[1:])])
-            same = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
-            sizes = np.array([len(x) + len(y) for x, y in zip(*sets)])
-            yield batch.select(["a", "b"]).filter(pa.array(same >= threshold * (sizes - same)))
+        for rows in _blocks(batches):
+            data, offsets = texts.text_bytes(rows.column("text"))
+            text, shingle = shingles(texts.Chunk(rows, data, offsets))
+            linked = _similar(text, shingle, rows.num_rows, threshold)
+            np.fill_diagonal(linked, False)
+            group = _connected(len(linked), lambda row, others: linked[row, others])
+            side = rows.column("side").to_numpy()
+            linked &= (side[:, None] == 0) | (side[:, None] != side)
+            key = rows.column("key")
+            yield pa.RecordBatch.from_arrays(
+                [key, key.take(pa.array(group)), pa.array(linked.sum(axis=1))], ["a", "b", "n_links"]
+            )
 
     return verify
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different texts: each text with two texts of each of its buckets."""
+def _bucket_members(sketches: DataFrame) -> DataFrame:
+    """(bucket, key) of all buckets with several texts; of buckets with the same texts only one."""
     rows = sketches.select("key", F.explode("buckets").alias("bucket"))
     crowded = (
-        rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-        .where("low != high").select("bucket", "n")
-    )
-    rows = materialize(rows.join(crowded, "bucket"))
-    # A text that stands in the fullest buckets is the one that the others derive from.
-    weight = rows.groupBy("key").agg(F.sum("n").alias("weight"))
-    rows = materialize(rows.drop("n").join(weight, "key"))
-    hubs = rows.groupBy("bucket").agg(
-        F.max(F.struct("weight", "key"))["key"].alias("hub"),
-        F.min_by("key", F.xxhash64("key", "bucket")).alias("other"),
-    )
-    pairs = rows.join(hubs, "bucket").select("key", F.explode(F.array("hub", "other")).alias("mate"))
-    return (
-        pairs.where("key != mate")
-        .select(F.least("key", "mate").alias("a"), F.greatest("key", "mate").alias("b")).distinct()
+        rows.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"))
+        .where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
     )
-
-
-def _linked(pairs: DataFrame, texts_by_key: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` whose texts reach the threshold."""
-    a, b = (
-        texts_by_key.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")
-    )
-    full = pairs.select("a", "b").join(a, "a").join(b, "b")
-    return materialize(full.mapInArrow(_verify(threshold), "a long, b long"))
+    return rows.join(crowded.select("bucket"), "bucket")
 
 
 def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -166,41 +229,28 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
     Texts are compared by their sets of five-word runs (letters and digits, case ignored).
     ``class_id`` is the smallest doc_id of the group; equal texts always share one.  ``n_links``
-    counts the verified links of the row's text to other texts; copies are not counted again, and
-    only links needed to hold a group together are looked for.  Texts without words, NULL
-    included, are copies of each other when they are equal and have no links.  Other columns
-    are ignored; repeated rows stay.
+    is the number of other texts that reach the threshold with the row's text; copies are not
+    counted again.  Texts without words, NULL included, are copies of each other when they are
+    equal and have no links.  Other columns are ignored; repeated rows stay.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
     sketches = materialize(
         keyed.select("key", "text").mapInArrow(_sketch, "key long, hashes binary, buckets array<long>")
+        .dropDuplicates(["key"])
     )
-    hashes = sketches.select("key", "hashes").dropDuplicates(["key"])
-    pairs = _candidates(sketches)
-    for c in ("a", "b"):
-        pairs = pairs.join(hashes.select(F.col("key").alias(c), F.col("hashes").alias(f"hashes_{c}")), c)
-    pairs = materialize(
-        pairs.mapInArrow(_prune(threshold), "a long, b long, matches long")
+    members = _bucket_members(sketches).join(sketches.select("key", "hashes"), "key")
+    likely = _in_blocks(members, "bucket", F.lit(1), PART_SKETCHES).mapInArrow(
+        _likely_links(threshold), "a long, b long"
+    )
+    groups = _labels(materialize(likely.distinct()))
+
+    wanted = keyed.select("key", "text").join(groups, "key").dropDuplicates(["key"])
+    links = materialize(
+        _in_blocks(wanted, "label", F.length("text") + TEXT_COST, PART_CHARS)
+        .mapInArrow(_verified_links(threshold), "a long, b long, n_links long")
     )
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = keyed.select("key", "text").join(needed, "key").dropDuplicates(["key"])
-
-    # The likeliest link of each text holds most groups together; others matter between groups.
-    best = pairs.groupBy("a").agg(F.max(F.struct("matches", "b"))["b"].alias("b"))
-    best = best.unionByName(
-        pairs.groupBy("b").agg(F.max(F.struct("matches", "a"))["a"].alias("a"))
-    ).distinct()
-    links = _linked(best, wanted, threshold)
-    labels = _labels(links)
-    rest = pairs.join(best, ["a", "b"], "left_anti")
-    for c in ("a", "b"):
-        rest = rest.join(labels.select(F.col("key").alias(c), F.col("label").alias(f"label_{c}")), c, "left")
-    rest = rest.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
-    more = _linked(rest, wanted, threshold)
-    links = links.unionByName(more)
-    labels = _labels(links)
-
-    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
+    labels = _labels(links.where("a != b").select("a", "b"))
+    degree = links.groupBy(F.col("a").alias("key")).agg(F.sum("n_links").alias("n_links"))
     members = keyed.select("doc_id", "key").join(labels, "key", "left").join(degree, "key", "left").select(
         "doc_id", F.coalesce("label", "key").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
