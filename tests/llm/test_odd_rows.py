@@ -138,6 +138,21 @@ def test_near_copies_among_texts_of_one_form(spark, monkeypatch):
     assert got == {i: i - i % 2 for i in range(300)}
 
 
+def test_near_copies_count_all_links(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_SKETCHES", 50)
+    monkeypatch.setattr(near_copies, "PART_CHARS", 50_000)
+    base, draw, texts = _words(60, 120).split(), random.Random(6), []
+    for _ in range(150):
+        copy = list(base)
+        for i in draw.sample(range(len(copy)), draw.randint(1, 4)):
+            copy[i] = _words(draw.randrange(10**6), 1)
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([*enumerate(texts), (150, texts[0])], "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in near_copies.near_copy_groups(docs).collect()}
+    want = _linked_texts(texts).sum(axis=1).tolist()
+    assert got == dict(enumerate([*want, want[0]]))
+
+
 def test_page_text_loses_what_neighbours_share(spark):
     page = "<nav>menu {0}</nav><div>Site motto</div><div>Story {0} &amp; more<br>text</div><aside>{0}</aside><p>Imprint"
     article = "<body><div>Site</div><article><h1>Copy</h1><p class=ad>buy<p>Body  text</article><footer>{0}</footer>"
