@@ -210,3 +210,17 @@ def test_toxicity_on_held_out_texts():
     _, total = toxicity.expected_toxic(model, words, keys, seqs, 200)
     got = model.weight * np.log(total + 0.01) + model.bias > 0
     assert (got == np.array(labels[700:], bool)).mean() > 0.97
+
+
+def test_lines_without_sentences_go(spark):
+    menu = ["Home", "About us", "Contact", "Our team", "Press", "Jobs", "Prices", "Help", "Imprint", "Log in"]
+    story = ["A heading", "The river rose for three days.", "It fell again “at last.”", "Then the mill, which stood",
+             "on the bank, was opened to all."]
+    cut = "and so the keeper of the mill went"
+    rows = [(1, "\n".join(menu)), (2, "\n".join([*menu[:3], *story, cut])), (3, "\n".join(story)), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.text, r.lost_words, r.kept) for r in quality_rules.judge_documents(docs).collect()}
+    clean = "\n".join(story)
+    assert got[1] == ("", 13, False)
+    assert got[3] == (clean, 0, True) and got[4] == ("", 0, False)
+    assert got[2] == ("\n".join(story[1:]), 14, False)

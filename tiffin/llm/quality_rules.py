@@ -1,8 +1,9 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
-A line fails when it is navigation (short fields between separators), boilerplate (a repeat of
-an earlier line, or mostly one repeated word), shouting (capitals throughout) or littered with
-symbols.  A document is rejected when its failing lines hold too many of its words.
+A line fails when it is navigation (short fields between separators, or one of several short lines
+in a row without a sentence end), a fragment (longer, without a sentence end, and not continued by
+the next line), boilerplate (a repeat of an earlier line, or mostly one repeated word), shouting
+(capitals throughout) or littered with symbols.  A document is rejected when its failing lines hold too many of its words.
 """
 
 from __future__ import annotations
@@ -33,10 +34,16 @@ class LineRules:
     #: Capitals among a line's ASCII letters, for lines of at least ``min_shout_words``.
     max_capital_share: float = 0.6
     min_shout_words: int = 3
+    #: Lines of at most so many words are menu entries when ``min_menu_lines`` follow each other;
+    #: longer ones need a sentence end.
+    max_menu_words: int = 5
+    min_menu_lines: int = 3
     #: Text lost with the failing lines beyond which the document goes.
     max_lost_share: float = 0.3
 
 
+_SENTENCE_ENDS = ".!?:;…。！？؟।"
+_CLOSING = "\"')]”’»"
 _SEPARATORS = np.isin(np.arange(256), [ord(c) for c in "|<>"])
 _SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 _CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
@@ -75,8 +82,53 @@ def _repeats(text: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return many, later
 
 
-def measure(chunk: texts.Chunk, rules: LineRules) -> dict[str, np.ndarray]:
-    """The counts of each text of the chunk and its share of words in failing lines."""
+def _last_mark(data: np.ndarray, start: np.ndarray, end: np.ndarray, marks: str) -> np.ndarray:
+    """How many bytes the one of ``marks`` has that each range ends with; 0 if there is none."""
+    size = np.zeros(len(end), np.int64)
+    for mark in map(str.encode, marks):
+        same = end - start >= len(mark)
+        for i, byte in enumerate(reversed(mark), 1):
+            same &= data[np.maximum(end - i, 0)] == byte
+        size[same] = len(mark)
+    return size
+
+
+def _fragments(
+    data: np.ndarray, text: np.ndarray, start: np.ndarray, end: np.ndarray, n_words: np.ndarray, rules: LineRules
+) -> np.ndarray:
+    """Which lines are menu entries or lack a sentence end; ranges go from first to last word."""
+    if not len(text):
+        return np.zeros(0, bool)
+    bare = end.copy()
+    for _ in range(3):
+        bare -= _last_mark(data, start, bare, _CLOSING)
+    open_ = _last_mark(data, start, bare, _SENTENCE_ENDS) == 0
+    short = open_ & (n_words <= rules.max_menu_words)
+    run = np.cumsum(np.append(True, (text[1:] != text[:-1]) | (short[1:] != short[:-1]))) - 1
+    continued = np.append((text[1:] == text[:-1]) & _SMALL[data[start[1:]]], False)
+    return np.where(short, np.bincount(run)[run] >= rules.min_menu_lines, open_ & ~continued)
+
+
+def _without(chunk: texts.Chunk, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The texts of the chunk without the lines of the given ranges."""
+    after = np.searchsorted(chunk.offsets, start, "right")
+    last = end == chunk.offsets[after]
+    change = np.zeros(len(chunk.data) + 2, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, np.where(last, end, end + 1), -1)
+    stays = np.cumsum(change[: len(chunk.data)]) == 0
+    # Where the last line goes, so does the line break before it.
+    before, places = _before(stays), np.flatnonzero(stays)
+    low, high = before[chunk.offsets[after[last] - 1]], before[chunk.offsets[after[last]]]
+    stays[places[high[high > low] - 1]] = False
+    offsets = _before(stays)[chunk.offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(
+        len(offsets) - 1, pa.py_buffer(offsets.tobytes()), pa.py_buffer(chunk.data[stays].tobytes())
+    )
+
+
+def measure(chunk: texts.Chunk, rules: LineRules) -> tuple[dict[str, np.ndarray], pa.Array]:
+    """The counts of each text of the chunk, and the texts without their failing lines."""
     data, n = chunk.data, len(chunk.offsets) - 1
     words = texts.find_words(chunk)
     points = texts.code_points(data)
@@ -113,6 +165,7 @@ def measure(chunk: texts.Chunk, rules: LineRules) -> dict[str, np.ndarray]:
             (capitals > rules.max_capital_share * (capitals + small))
             & (line_words >= rules.min_shout_words)
         )
+        | _fragments(data, text, words.start[low], words.end[high - 1], line_words, rules)
     )
     lost = texts.count_per_text(text, n, line_words * fails)
     return {
@@ -122,11 +175,12 @@ def measure(chunk: texts.Chunk, rules: LineRules) -> dict[str, np.ndarray]:
         "n_dup_lines": texts.count_per_text(text, n, duplicate),
         "n_repeat_words": texts.count_per_text(words.text, n, repeated),
         "lost_words": lost,
-    }
+    }, _without(chunk, start[fails], end[fails])
 
 
 def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): its counts and whether it is kept.
+    """One row per row of ``docs`` (doc_id, text): its counts, whether it is kept, and
+    its ``text`` without the failing lines.
 
     A NULL or empty text has no words and is not kept; equal rows get equal results; columns
     other than doc_id and text are ignored.  The whole text is read, in chunks of rows.
@@ -134,24 +188,24 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.text_chunks(batches):
-            m = measure(chunk, rules)
+            m, clean = measure(chunk, rules)
             failed = (m["n_words"] < rules.min_words) | (
                 m["n_repeat_words"] > rules.max_repeat_share * m["n_words"]
             )
             kept = ~failed & (m["lost_words"] <= rules.max_lost_share * m["n_words"])
             yield pa.RecordBatch.from_arrays(
                 [chunk.rows.column("doc_id"), *(pa.array(m[c]) for c in COUNTS),
-                 pa.array(failed), pa.array(kept), pa.array(m["lost_words"])],
-                ["doc_id", *COUNTS, "base_failed", "kept", "lost_words"],
+                 pa.array(failed), pa.array(kept), pa.array(m["lost_words"]), clean],
+                ["doc_id", *COUNTS, "base_failed", "kept", "lost_words", "text"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in COUNTS)
     return docs.select("doc_id", "text").mapInArrow(
-        judge, f"doc_id {kind}, {counts}, base_failed boolean, kept boolean, lost_words long"
+        judge, f"doc_id {kind}, {counts}, base_failed boolean, kept boolean, lost_words long, text string"
     )
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality counts and verdict of every document in the ``documents`` table."""
+    """Quality counts, verdict and cleaned text of every document in the ``documents`` table."""
     return judge_documents(read_table(spark, root, "documents"))
