@@ -184,15 +184,26 @@ def test_personal_data_beyond_patterns():
 
 def test_language_model_reads_counts_back():
     keys = language_model.texts.scramble(np.arange(1, 2_000, dtype=np.uint64))
-    counts = np.where(np.arange(len(keys)) % 2, 9, 2)
+    counts = np.where(np.arange(len(keys)) % 2, 9, 1)
     data = language_model.build_filter(keys, counts)
     pairs = language_model.PairFilter(data, np.zeros(1, np.int64), np.array([8 * len(data)], np.uint64))
     here, level = pairs.levels(keys)
-    assert here.all() and (level >= np.log2(counts).astype(int)).all()
-    assert (level == np.log2(counts).astype(int)).mean() > 0.97
+    assert here.all() and (level >= np.log2(counts).astype(int) + 1).all()
+    assert (level == np.log2(counts).astype(int) + 1).mean() > 0.97
     assert (pairs.levels(keys + np.uint64(1))[1] > 0).mean() < 0.03
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    words = _words(70, 400).split()
+    training = spark.createDataFrame([(" ".join(words),)], "text string")
+    docs = spark.createDataFrame(
+        [(1, " ".join(words[100:120])), (2, " ".join(words[100:120][::-1]))], "doc_id long, text string"
+    )
+    got = {r.doc_id: r for r in language_model.score_texts(docs, training).collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score)
+    assert got[1].score > got[2].score + 10
+
+
 def test_toxicity_on_held_out_texts():
     draw = random.Random(1)
     bad = ["gruffle", "snorkish", "blatherous", "grumpf"]  # made-up insults

@@ -1,8 +1,7 @@
 """Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
 
-Counts are quantised to powers of two; a pair of words seen 2^k times or more stands in the filter
-k times, once per level, and its count is read back by probing level after level until one is
-missing.  Single words keep exact counts: the commonest are sent to every worker, the rest are
+Counts are quantised to powers of two; every pair of words stands in the filter once, and once more
+per doubling of its count, which is read back by probing level after level until one is missing.  Single words keep exact counts: the commonest are sent to every worker, the rest are
 joined.  An unseen pair backs off to the single word.  All logarithms are sums over words, so both
 ways of looking up a count add up to the same score.
 """
@@ -26,8 +25,6 @@ from tiffin.sources.tables import read_table
 FILTER_BYTES = 256 << 20
 #: Common words sent to workers with their counts.
 COMMON_WORDS = 500_000
-#: Pairs seen less often are unseen to the model.
-MIN_PAIR_COUNT = 2
 BITS_PER_ENTRY, PROBES = 10, 5
 #: Words counted in a task before its sums are passed on.
 PORTION_WORDS = 4_000_000
@@ -106,8 +103,8 @@ def _place(low: np.ndarray, high: np.ndarray, probe: int, bits: np.ndarray | int
 
 
 def build_filter(key: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """A Bloom filter in which each key stands once per power of two that its count reaches."""
-    level = np.log2(np.maximum(count, 1)).astype(np.int64)
+    """A Bloom filter in which each key stands once, and once more per doubling of its count."""
+    level = np.log2(np.maximum(count, 1)).astype(np.int64) + 1
     bits = -(-max(64, int(level.sum()) * BITS_PER_ENTRY) // 8) * 8
     flags = np.zeros(bits, bool)
     for k in range(1, int(level.max(initial=0)) + 1):
@@ -127,7 +124,8 @@ class PairFilter:
     bits: np.ndarray
 
     def levels(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each pair's part is here, and the power of two that its count reaches (0: unseen)."""
+        """Whether each pair's part is here, and its level: 1 for a count of 1 and
+        one more per doubling (0: unseen)."""
         part = _part(key, len(self.bits))
         here = self.bits[part] > 0
         level = np.zeros(len(key), np.int64)
@@ -161,14 +159,13 @@ def _merge(group: pa.Table) -> pa.Table:
 
     word, n_word = summed(1)
     pair, n_pair = summed(2)
-    often = n_pair >= MIN_PAIR_COUNT
     return pa.Table.from_pydict({
         "part": group.column("part").slice(0, 1),
         "words": [word.tobytes()], "word_counts": [n_word.tobytes()],
-        "pairs": [build_filter(pair[often], n_pair[often]).tobytes()],
+        "pairs": [build_filter(pair, n_pair).tobytes()],
         "n_words": [len(word)], "n_tokens": [int(n_word.sum())],
         "n_texts": [int(n_word[word == _END].sum())],
-        "n_rare": [int(n_pair[n_pair <= MIN_PAIR_COUNT].sum())],
+        "n_once": [int((n_pair == 1).sum())],
         "levels": [np.bincount(np.log2(n_word).astype(np.int64), minlength=64).tolist()],
     })
 
@@ -181,7 +178,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     )
     return materialize(counted.groupBy("part").applyInArrow(
         _merge, "part int, words binary, word_counts binary, pairs binary, n_words long, "
-        "n_tokens long, n_texts long, n_rare long, levels array<long>",
+        "n_tokens long, n_texts long, n_once long, levels array<long>",
     ))
 
 
@@ -276,7 +273,7 @@ def _score(pairs, common, totals: Totals):
             base = np.where(own > 0, size, -totals.log_size)
             score_ = np.where(
                 seen,
-                np.log10(1 - totals.unseen) + level * np.log10(2) - np.log10(np.maximum(earlier, 1)),
+                np.log10(1 - totals.unseen) + (level - 1) * np.log10(2) - np.log10(np.maximum(earlier, 1)),
                 np.log10(totals.unseen) + base,
             )
             sums = [
@@ -323,11 +320,11 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
     spark = docs.sparkSession
     model = count_corpus(training)
     sums = model.agg(
-        F.sum("n_tokens"), F.sum("n_words"), F.sum("n_rare"), F.sum("n_texts"),
+        F.sum("n_tokens"), F.sum("n_words"), F.sum("n_once"), F.sum("n_texts"),
         *(F.sum(F.get("levels", F.lit(i))) for i in range(64)),
     ).first()
-    n_tokens, n_words, n_rare, n_texts = (x or 0 for x in sums[:4])
-    unseen = min(max(n_rare / n_tokens, 0.01), 0.99) if n_tokens else 0.99
+    n_tokens, n_words, n_once, n_texts = (x or 0 for x in sums[:4])
+    unseen = min(max(n_once / n_tokens, 0.01), 0.99) if n_tokens else 0.99
     totals = Totals(n_texts, n_tokens, n_words, unseen)
     at_least = np.cumsum([x or 0 for x in sums[:3:-1]])[::-1]
     level = int(np.argmax(at_least <= COMMON_WORDS))
@@ -350,7 +347,7 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
             "row", F.lit(None).cast(kind).alias("doc_id"), F.lit(0).alias("n_tokens"),
             F.when(count > 0, F.col("n")).otherwise(0).alias("n_known"),
             (F.col("n") * F.log10(count + 0.5)).alias("base"),
-            (F.col("alone") * F.log10(count + 0.5) - F.col("before") * F.log10(F.greatest(count, F.lit(2))))
+            (F.col("alone") * F.log10(count + 0.5) - F.col("before") * F.log10(F.greatest(count, F.lit(1))))
             .alias("score"),
         )
     )
