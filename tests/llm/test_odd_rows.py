@@ -235,3 +235,20 @@ def test_lines_without_sentences_go(spark):
     assert got[1] == ("", 13, False)
     assert got[3] == (clean, 0, True) and got[4] == ("", 0, False)
     assert got[2] == ("\n".join(story[1:]), 14, False)
+
+
+def test_many_test_items_are_scanned_in_blocks(spark):
+    items = [(str(i), _words(80 + i, 40)) for i in range(12)] + [("long", _words(99, 300)), ("short", "one two")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    text = dict(items)
+    long = text["long"].split()
+    rows = [(i, " ".join(long[i : i + 10])) for i in range(291)]
+    rows += [(300, f"{text['0']} é, {text['11']}! One two."), (301, _words(200, 50)), (302, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, parts = (
+        sorted(contamination.find_test_items(docs, benchmark, max_chars=n).collect()) for n in (10**6, 600)
+    )
+    assert parts == whole
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in parts}
+    assert all(got[i] == (10, 10, ["long"]) for i in range(291))
+    assert got[300] == (83, 82, ["0", "11", "short"]) and got[301] == (50, 0, []) and got[302] == (0, 0, [])

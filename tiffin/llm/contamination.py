@@ -1,8 +1,9 @@
-"""Find test questions and answers inside documents with one Aho-Corasick automaton.
+"""Find test questions and answers inside documents with Aho-Corasick automatons.
 
 Every run of ten words of a test item is a pattern.  Texts are normalised (lower case, one space
-between words), scanned once, and the matches are mapped back to words and to character offsets
-of the original text.
+between words) and scanned, and the matches are mapped back to words and to character offsets of
+the original text.  Many test items are cut into blocks with an automaton each; a task holds one of
+them at a time and merges what they find.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from tiffin.llm import texts
 from tiffin.sources.tables import read_table
 
 WINDOW = 10
-#: Characters of all test items together; an automaton takes up to 3 KB for each of them.
+#: Characters of the test items in one automaton, which takes up to 3 KB for each of them.
 MAX_ITEM_CHARS = 2_000_000
+#: Bytes of texts that a task holds while it scans them with one automaton after the other.
+PORTION_BYTES = 64 << 20
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -45,13 +48,62 @@ def item_windows(items: list[tuple[str, str]], size: int) -> dict[str, tuple[int
     return found
 
 
-def collect_items(benchmark: DataFrame, max_chars: int = MAX_ITEM_CHARS) -> list[tuple[str, str]]:
-    """All test items, after a check that they are small enough to send to every worker."""
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > max_chars:
-        raise ValueError(f"test items have {size} characters, more than {max_chars}: scan in parts")
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").collect()
-    return [(r[0] or "", r[1]) for r in rows]
+def item_blocks(items: list[tuple[str, str]], size: int, max_chars: int) -> list[list[tuple[str, str]]]:
+    """The items in blocks of about ``max_chars``; a longer item is cut into pieces that share
+    ``size - 1`` words, so that no run of ``size`` words is lost."""
+    blocks: list[list[tuple[str, str]]] = [[]]
+    room = max_chars
+    for item_id, text in items:
+        pieces = [text or ""]
+        if len(pieces[0]) > max_chars:
+            words = normalise(pieces[0].encode()).decode().split(" ")[1:-1]
+            step = max(1, len(words) * max_chars // len(pieces[0]))
+            pieces = [" ".join(words[i : i + step + size - 1]) for i in range(0, max(1, len(words) - size + 1), step)]
+        for piece in pieces:
+            if blocks[-1] and len(piece) > room:
+                blocks.append([])
+                room = max_chars
+            blocks[-1].append((item_id, piece))
+            room -= len(piece)
+    return blocks
+
+
+def _automaton(items: list[tuple[str, str]], size: int) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for pattern, found in item_windows(items, size).items():
+        automaton.add_word(pattern, found)
+    if len(automaton):
+        automaton.make_automaton()
+    return automaton
+
+
+def _portions(chunks: Iterator[texts.Chunk], max_bytes: int) -> Iterator[list[texts.Chunk]]:
+    """Chunks in lists of about ``max_bytes``."""
+    held, size = [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        size += len(chunk.data)
+        if size >= max_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _find(plain: bytes, automaton: ahocorasick.Automaton) -> tuple[np.ndarray, set[str]] | None:
+    """The numbers of the hit words of a normalised text and the ids of the items found."""
+    text = plain.decode()
+    matches = list(automaton.iter(text)) if len(automaton) else []
+    if not matches:
+        return None
+    gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32)
+    if len(plain) > len(text):
+        gaps = texts.code_points(np.frombuffer(plain, np.uint8))[gaps]
+    last = np.searchsorted(gaps, [end for end, _ in matches])
+    cover = np.zeros(len(gaps) + 1, np.int64)
+    np.add.at(cover, last - [found[0] for _, found in matches], 1)
+    np.add.at(cover, last, -1)
+    return np.flatnonzero(np.cumsum(cover) > 0), {i for _, found in matches for i in found[1]}
 
 
 def _word_spans(text: str, words: np.ndarray) -> list[dict[str, int]]:
@@ -72,44 +124,41 @@ def find_test_items(
     words never occur; an item id that is NULL counts as an empty string.  Columns of ``docs``
     that have one of the four names are replaced.
     """
-    items = docs.sparkSession.sparkContext.broadcast(collect_items(benchmark, max_chars))
+    rows = benchmark.select(F.col("item_id").cast("string"), "text").collect()
+    blocks = docs.sparkSession.sparkContext.broadcast(
+        item_blocks([(r[0] or "", r[1]) for r in rows], window, max_chars)
+    )
     added = {"n_words": "long", "n_hit": "long", "items": "array<string>", "spans": SPANS}
     docs = docs.drop(*added)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
-        for pattern, found in item_windows(items.value, window).items():
-            automaton.add_word(pattern, found)
-        if len(automaton):
-            automaton.make_automaton()
-        for chunk in texts.text_chunks(batches):
-            n_words, n_hit, ids, spans = [], [], [], []
-            raw = chunk.data.tobytes()
-            for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:]):
-                plain = normalise(raw[a:b])
-                n_words.append(plain.count(b" ") - 1 if len(plain) > 2 else 0)
-                text = plain.decode()
-                matches = list(automaton.iter(text)) if len(automaton) else []
-                if not matches:
-                    n_hit.append(0), ids.append([]), spans.append([])
-                    continue
-                gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32)
-                if len(plain) > len(text):
-                    gaps = texts.code_points(np.frombuffer(plain, np.uint8))[gaps]
-                last = np.searchsorted(gaps, [end for end, _ in matches])
-                cover = np.zeros(len(gaps) + 1, np.int64)
-                np.add.at(cover, last - [found[0] for _, found in matches], 1)
-                np.add.at(cover, last, -1)
-                hit = np.flatnonzero(np.cumsum(cover) > 0)
-                n_hit.append(len(hit))
-                ids.append(sorted({i for _, found in matches for i in found[1]}))
-                spans.append(_word_spans(raw[a:b].decode(), hit))
-            new = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                   pa.array(ids, pa.list_(pa.string())),
-                   pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
-            yield pa.RecordBatch.from_arrays(
-                [*chunk.rows.columns, *new], [*chunk.rows.schema.names, *added]
-            )
+        single = _automaton(blocks.value[0], window) if len(blocks.value) == 1 else None
+        chunks = texts.text_chunks(batches)
+        for portion in _portions(chunks, 0 if single is not None else PORTION_BYTES):
+            hits: dict[tuple[int, int], tuple[np.ndarray, set[str]]] = {}
+            for block in blocks.value:
+                automaton = single if single is not None else _automaton(block, window)
+                for c, chunk in enumerate(portion):
+                    raw = chunk.data.tobytes()
+                    for i, (a, b) in enumerate(zip(chunk.offsets[:-1], chunk.offsets[1:])):
+                        if found := _find(normalise(raw[a:b]), automaton):
+                            words, ids = hits.get((c, i), (found[0], set()))
+                            hits[c, i] = np.union1d(words, found[0]), ids | found[1]
+                del automaton
+            for c, chunk in enumerate(portion):
+                yield result(chunk, {i: hit for (of, i), hit in hits.items() if of == c})
+
+    def result(chunk: texts.Chunk, hits: dict[int, tuple[np.ndarray, set[str]]]) -> pa.RecordBatch:
+        raw = chunk.data.tobytes()
+        n = len(chunk.offsets) - 1
+        n_words = texts.count_per_text(texts.find_words(chunk, texts.PLAIN_WORD).text, n)
+        n_hit, ids, spans = [0] * n, [[] for _ in range(n)], [[] for _ in range(n)]
+        for i, (words, found) in hits.items():
+            n_hit[i], ids[i] = len(words), sorted(found)
+            spans[i] = _word_spans(raw[chunk.offsets[i] : chunk.offsets[i + 1]].decode(), words)
+        new = [pa.array(n_words), pa.array(n_hit, pa.int64()), pa.array(ids, pa.list_(pa.string())),
+               pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
+        return pa.RecordBatch.from_arrays([*chunk.rows.columns, *new], [*chunk.rows.schema.names, *added])
 
     return docs.mapInArrow(scan, texts.with_columns(docs.schema, added))
 
