@@ -92,7 +92,7 @@ def test_gaps_count_rows_of_one_order_with_two_values(spark):
 
 
 def test_long_chain_is_one_group(spark):
-    n = 100
+    n = 300
     nodes = spark.range(n)
     one_way = nodes.where(f"id < {n - 1}").selectExpr("id AS src", "id + 1 AS dst")
     edges = one_way.union(one_way.selectExpr("dst", "src"))
