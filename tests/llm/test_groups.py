@@ -32,18 +32,17 @@ def test_blocks_join_what_parts_do_not():
     for a, b in [(0, 3), (1, 4), (3, 2), (0, 4), (1, 3)]:
         linked[a, b] = linked[b, a] = True
     a, b = groups.joining_links(np.array([1, 1, 1, 2, 2, 2]), lambda row, others: linked[row, others])
-    assert all(linked[a, b]) and len(a) == 4 and set(a) | set(b) == {0, 1, 2, 3, 4}
+    assert sorted(zip(a, b)) == [(1, 0), (2, 0), (3, 0), (4, 0)]
 
 
 def test_heavy_rows_are_sent_twice_at_most(spark):
     rows = spark.createDataFrame([(1, 7, 900_000), (2, 7, 900_000)], "key long, bucket long, size long")
-    parts = groups.parts_of(rows, "bucket", F.col("size"), 50_000)
-    assert groups.in_blocks(rows, "bucket", parts).count() <= 4
+    assert groups.in_blocks(groups.with_parts(rows, "bucket", F.col("size"), 50_000), "bucket").count() <= 4
 
 
 def test_each_pair_meets_in_one_block(spark):
     rows = spark.range(60).select(F.col("id").alias("key"), F.lit(1).alias("bucket"))
-    dealt = groups.in_blocks(rows, "bucket", groups.parts_of(rows, "bucket", F.lit(1), 9)).toPandas()
+    dealt = groups.in_blocks(groups.with_parts(rows, "bucket", F.lit(1), 9), "bucket").toPandas()
     met = []
     for _, block in dealt.groupby("block"):
         a, b = np.nonzero(np.triu(groups.own_pairs(block.side.to_numpy())))

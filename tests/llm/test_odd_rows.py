@@ -126,7 +126,7 @@ def _linked_texts(texts: list[str]) -> np.ndarray:
 
 def test_near_copies_among_texts_of_one_form(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "PART_SKETCHES", 50)
-    monkeypatch.setattr(near_copies, "PART_CHARS", 100_000)
+    monkeypatch.setattr(near_copies, "PART_SHINGLES", 40_000)
     form, texts = _words(50, 260).split(), []
     for i in range(150):
         own = form[:230] + _words(1000 + i, 30).split()
@@ -140,7 +140,7 @@ def test_near_copies_among_texts_of_one_form(spark, monkeypatch):
 
 def test_near_copies_count_all_links(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "PART_SKETCHES", 50)
-    monkeypatch.setattr(near_copies, "PART_CHARS", 50_000)
+    monkeypatch.setattr(near_copies, "PART_SHINGLES", 30_000)
     base, draw, texts = _words(60, 120).split(), random.Random(6), []
     for _ in range(150):
         copy = list(base)

@@ -182,14 +182,13 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> Data
         .mapInArrow(_plant(trees, length, margin), f"key long, vector {kind}, leaves array<long>")
     )
     in_leaves = planted.select("key", "vector", F.explode("leaves").alias("leaf"))
-    parts = groups.parts_of(planted.select(F.explode("leaves").alias("leaf")), "leaf", F.lit(1), LEAF_ROWS)
-    links = groups.in_blocks(in_leaves, "leaf", parts).mapInArrow(_leaf_links(threshold), "a long, b long")
+    in_leaves = groups.with_parts(in_leaves, "leaf", F.lit(1), LEAF_ROWS)
+    links = groups.in_blocks(in_leaves, "leaf").mapInArrow(_leaf_links(threshold), "a long, b long")
     labels = groups.connected_groups(links)
 
-    parts = groups.parts_of(labels, "label", F.lit(1), LEAF_ROWS)
-    members = planted.select("key", "vector").join(labels, "key")
+    members = planted.select("key", "vector").join(groups.with_parts(labels, "label", F.lit(1), LEAF_ROWS), "key")
     degree = (
-        groups.in_blocks(members, "label", parts).mapInArrow(_count_links(threshold), "key long, n_links long")
+        groups.in_blocks(members, "label").mapInArrow(_count_links(threshold), "key long, n_links long")
         .groupBy("key").agg(F.sum("n_links").alias("n_links"))
     )
     named = rows.select("key", "vec_id").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))

@@ -28,28 +28,27 @@ def join_spread(rows: DataFrame, few: DataFrame, on: str) -> DataFrame:
     return salted.join(copies, [on, "salt"], "left").drop("salt")
 
 
-def parts_of(rows: DataFrame, bucket: str, cost: Column, part_cost: int) -> DataFrame:
-    """(bucket, parts) of the buckets that need several parts; never more parts than rows."""
+def with_parts(rows: DataFrame, bucket: str, cost: Column, part_cost: int) -> DataFrame:
+    """Add ``parts``: how many parts the row's bucket needs, never more than it has rows."""
     parts = F.least(F.ceil(F.sum(cost) / part_cost), F.count("*"))
-    return rows.groupBy(bucket).agg(parts.alias("parts")).where("parts > 1")
+    large = rows.groupBy(bucket).agg(parts.alias("parts")).where("parts > 1")
+    return join_spread(rows, large, bucket).withColumn("parts", F.coalesce("parts", F.lit(1)))
 
 
-def in_blocks(rows: DataFrame, bucket: str, parts: DataFrame) -> DataFrame:
-    """``rows`` (key, ...) dealt so that each two rows of a bucket meet in a block.
+def in_blocks(rows: DataFrame, bucket: str) -> DataFrame:
+    """``rows`` (key, parts, ...) dealt so that each two rows of a bucket meet in a block.
 
-    Rows of a ``block`` follow each other.  Where ``side`` is 0 all pairs of the block belong to
-    it, elsewhere those of different sides; so each pair belongs to exactly one block.
+    Rows of a ``block`` follow each other by key.  Where ``side`` is 0 all pairs of the block belong
+    to it, elsewhere those of different sides; so each pair belongs to exactly one block.
     """
     own, other = F.col("own"), F.col("other")
     return (
-        join_spread(rows, parts, bucket)
-        .withColumn("parts", F.coalesce("parts", F.lit(1)))
-        .withColumn("own", F.pmod(F.xxhash64("key", F.lit(1)), "parts"))
+        rows.withColumn("own", F.pmod(F.xxhash64("key", F.lit(1)), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("block", F.xxhash64(bucket, F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.when(own == other, 0).when(own < other, 1).otherwise(2))
         .drop(bucket, "parts", "own", "other")
-        .repartition("block").sortWithinPartitions("block")
+        .repartition("block").sortWithinPartitions("block", "key")
     )
 
 
@@ -79,27 +78,26 @@ def own_pairs(side: np.ndarray) -> np.ndarray:
 
 def _connected(rows: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each of ``rows`` the first row of its group."""
-    group = {}
-    left = rows
+    group, left = rows.copy(), np.arange(len(rows))
     while len(left):
-        first, left = left[0], left[1:]
-        group[first] = first
+        first, left = rows[left[0]], left[1:]
         reached = [first]
         while reached and len(left):
-            near = linked(reached.pop(), left)
-            group.update(dict.fromkeys(left[near], first))
-            reached.extend(left[near])
+            near = linked(reached.pop(), rows[left])
+            group[left[near]] = first
+            reached.extend(rows[left[near]])
             left = left[~near]
-    return np.array([group[row] for row in rows], np.int64)
+    return group
 
 
 def joining_links(
     side: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Links that a block has to add so that all its rows end up in the right groups.
+    """Rows that a block has to join so that all its rows end up in the right groups.
 
-    ``linked(row, others)`` tells which of some rows have a link to one row.  A part links each of its
-    rows to the first of its group; a block of two parts links each two groups at most once.
+    ``linked(row, others)`` tells which of some rows have a link to one row.  A part joins each of its
+    rows with the first of its group; a block of two parts joins the first rows of groups, each group
+    once.  So large groups come out as stars around their smallest keys.
     """
     group = np.arange(len(side))
     for part in np.unique(side):
@@ -108,7 +106,7 @@ def joining_links(
     if (side == 0).any():
         tied = np.flatnonzero(group != np.arange(len(side)))
         return tied, group[tied]
-    links, left = [], np.ones(len(side), bool)
+    joined, left = [], np.ones(len(side), bool)
     for first in np.unique(group):
         if not left[first]:
             continue
@@ -119,32 +117,35 @@ def joining_links(
             others = np.flatnonzero(left & (side != side[row]))
             if not len(others):
                 continue
-            near = others[linked(row, others)]
-            for new, at in zip(*np.unique(group[near], return_index=True)):
-                links.append((near[at], row))
-                joined = np.flatnonzero(group == new)
-                left[joined] = False
-                reached.extend(joined.tolist())
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
+            for new in np.unique(group[others[linked(row, others)]]):
+                joined.append((new, first))
+                members = np.flatnonzero(group == new)
+                left[members] = False
+                reached.extend(members.tolist())
+    a, b = np.array(joined, np.int64).reshape(-1, 2).T
     return a, b
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each ``a`` has one ``b``, which is no ``a`` itself."""
+    ends = edges.select(F.col("a").alias("row"), F.lit(1).alias("points")).unionByName(
+        edges.select(F.col("b").alias("row"), F.lit(0).alias("points")).distinct()
+    )
+    rows = ends.groupBy("row").agg(F.sum("points").alias("points"), F.count("*").alias("n"))
+    return not rows.agg(F.bool_or((F.col("points") > 0) & (F.col("n") > 1))).first()[0]
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """The group of each row that ``links`` (a, b) names: (key, label), label being its smallest key.
 
-    Stars are contracted until nothing changes (Kiveris et al., "Connected components in MapReduce
+    Links are contracted until only stars are left (Kiveris et al., "Connected components in MapReduce
     and beyond", 2014): each row's larger neighbours move to its smallest one, then its smaller ones.
     The number of links never grows, and each step is written, so a lost executor repeats one step.
     """
     edges = materialize(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            break
-        before = state
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))

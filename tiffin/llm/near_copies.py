@@ -5,22 +5,21 @@ all pairs of a bucket count.  A pair's hash values are compared a few at a time
 dropped as soon as a similarity of the threshold has become improbable.  The other pairs connect
 texts to likely groups.  Within these, all pairs of texts are verified exactly.
 
-Large buckets and groups are cut into parts, and each two parts meet in a block of their own.  A
-block returns one row per text, so pairs are never stored.
+Pairs are never stored: ``tiffin.llm.groups`` deals buckets and groups to blocks, and a block returns
+only the links that join groups and the number of links of each text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import texts
-from tiffin.operators.identity import connected_labels
+from tiffin.llm import groups, texts
 from tiffin.session import materialize
 from tiffin.sources.tables import read_table
 
@@ -34,8 +33,8 @@ STEP = 20
 TOLERANCE = 1e-6
 #: Sketches in one part of a bucket.
 PART_SKETCHES = 1000
-#: Characters in one part of a group; each text counts as ``TEXT_COST`` more.
-PART_CHARS, TEXT_COST = 1_000_000, 1000
+#: Word runs in one part of a group; each text counts as ``TEXT_COST`` more.
+PART_SHINGLES, TEXT_COST = 500_000, 500
 #: Shingles whose texts are multiplied at once.
 SLAB = 4096
 
@@ -81,8 +80,26 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 chunk.rows.column("key").take(pa.array(has)),
                 pa.array([row.tobytes() for row in least], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel())),
+                pa.array(np.diff(np.append(begin, len(key)))),
             ],
-            ["key", "hashes", "buckets"],
+            ["key", "hashes", "buckets", "size"],
+        )
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text the distinct hashes of its word runs, as the bytes of 64-bit numbers."""
+    for chunk in texts.text_chunks(batches):
+        text, key = shingles(chunk)
+        order = np.lexsort((key, text))
+        text, key = text[order], key[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[: len(key)]
+        ends = np.cumsum(texts.count_per_text(text[new], chunk.rows.num_rows)) * 8
+        offsets = np.append(0, ends).astype(np.int32)
+        sets = pa.Array.from_buffers(
+            pa.binary(), chunk.rows.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(key[new])]
+        )
+        yield pa.RecordBatch.from_arrays(
+            [*(chunk.rows.column(name) for name in ("key", "label", "parts")), sets], ["key", "label", "parts", "shingles"]
         )
 
 
@@ -101,62 +118,11 @@ def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared + 1
 
 
-def _in_blocks(rows: DataFrame, group: str, cost: Column, part_cost: int) -> DataFrame:
-    """``rows`` (key, ...) dealt so that each two rows of a group meet in a block.
-
-    Rows of a ``block`` follow each other.  Where ``side`` is 0 all pairs of the block belong to
-    it, elsewhere those of different sides; so each pair belongs to exactly one block.
-    """
-    parts = rows.groupBy(group).agg(F.ceil(F.sum(cost) / part_cost).alias("parts"))
-    own, other = F.col("own"), F.col("other")
-    return (
-        rows.join(parts, group)
-        .withColumn("own", F.pmod("key", "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .withColumn("block", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
-        .withColumn("side", F.when(own == other, 0).when(own < other, 1).otherwise(2))
-        .drop(group, "parts", "own", "other")
-        .repartition("block").sortWithinPartitions("block")
-    )
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of one block after the other."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        block = batch.column("block").to_numpy()
-        first = np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)])
-        for a, b in zip(first, np.append(first[1:], len(block))):
-            if held and block[a] != last:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = block[a]
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _connected(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each of ``n`` rows the first row of its group; ``linked`` tells which of some rows
-    have a link to one row."""
-    group, left = np.arange(n), np.arange(n)
-    while len(left):
-        first, left = left[0], left[1:]
-        reached = [first]
-        while reached and len(left):
-            near = linked(reached.pop(), left)
-            group[left[near]] = first
-            reached.extend(left[near])
-            left = left[~near]
-    return group
-
-
 def _likely_links(threshold: float):
     """Links (a, b) that connect what the likely pairs of each block connect."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         needed = {n: fewest_matches(n, threshold, TOLERANCE) for n in range(STEP, N_HASHES + 1, STEP)}
-        for rows in _blocks(batches):
+        for rows in groups.blocks(batches):
             hashes = np.frombuffer(b"".join(rows.column("hashes").to_pylist()), np.uint32).reshape(-1, N_HASHES)
 
             def likely(row: int, others: np.ndarray) -> np.ndarray:
@@ -168,10 +134,9 @@ def _likely_links(threshold: float):
                 found[left] = True
                 return found
 
-            group = _connected(len(hashes), likely)
-            at = np.flatnonzero(group != np.arange(len(group)))
             key = rows.column("key")
-            yield pa.RecordBatch.from_arrays([key.take(pa.array(at)), key.take(pa.array(group[at]))], ["a", "b"])
+            a, b = groups.joining_links(rows.column("side").to_numpy(), likely)
+            yield pa.RecordBatch.from_arrays([key.take(pa.array(a)), key.take(pa.array(b))], ["a", "b"])
 
     return link
 
@@ -196,32 +161,36 @@ def _similar(text: np.ndarray, key: np.ndarray, n: int, threshold: float) -> np.
 
 
 def _verified_links(threshold: float):
-    """Per text of a block: a text of its group there, and its number of links that belong there."""
+    """Links (a, b) that connect the groups of each block, and the number of links (a, n_links) that
+    each text has there."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(batches):
-            data, offsets = texts.text_bytes(rows.column("text"))
-            text, shingle = shingles(texts.Chunk(rows, data, offsets))
-            linked = _similar(text, shingle, rows.num_rows, threshold)
+        for rows in groups.blocks(batches):
+            sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
+            text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            linked = _similar(text, np.concatenate(sets), len(sets), threshold)
             np.fill_diagonal(linked, False)
-            group = _connected(len(linked), lambda row, others: linked[row, others])
-            side = rows.column("side").to_numpy()
-            linked &= (side[:, None] == 0) | (side[:, None] != side)
-            key = rows.column("key")
+            side, key = rows.column("side").to_numpy(), rows.column("key")
+            a, b = groups.joining_links(side, lambda row, others: linked[row, others])
+            yield pa.RecordBatch.from_arrays(
+                [key.take(pa.array(a)), key.take(pa.array(b)), pa.nulls(len(a), pa.int64())], ["a", "b", "n_links"]
+            )
+            n_links = (linked & groups.own_pairs(side)).sum(axis=1)
+            some = pa.array(np.flatnonzero(n_links))
             yield pa.RecordBatch.from_arrays(
-                [key, key.take(pa.array(group)), pa.array(linked.sum(axis=1))], ["a", "b", "n_links"]
+                [key.take(some), pa.nulls(len(some), pa.int64()), pa.array(n_links).take(some)], ["a", "b", "n_links"]
             )
 
     return verify
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """(bucket, key) of all buckets with several texts; of buckets with the same texts only one."""
+    """(bucket, key, parts) of all buckets with several texts; of those with the same texts only one."""
     rows = sketches.select("key", F.explode("buckets").alias("bucket"))
     crowded = (
         rows.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"))
         .where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
     )
-    return rows.join(crowded.select("bucket"), "bucket")
+    return rows.join(crowded.select("bucket", F.ceil(F.col("n") / PART_SKETCHES).alias("parts")), "bucket")
 
 
 def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -235,43 +204,39 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     """
     keyed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
     sketches = materialize(
-        keyed.select("key", "text").mapInArrow(_sketch, "key long, hashes binary, buckets array<long>")
+        keyed.select("key", "text")
+        .mapInArrow(_sketch, "key long, hashes binary, buckets array<long>, size long")
         .dropDuplicates(["key"])
     )
     members = _bucket_members(sketches).join(sketches.select("key", "hashes"), "key")
-    likely = _in_blocks(members, "bucket", F.lit(1), PART_SKETCHES).mapInArrow(
-        _likely_links(threshold), "a long, b long"
-    )
-    groups = _labels(materialize(likely.distinct()))
+    likely = groups.in_blocks(members, "bucket").mapInArrow(_likely_links(threshold), "a long, b long")
+    near = groups.connected_groups(likely)
 
-    wanted = keyed.select("key", "text").join(groups, "key").dropDuplicates(["key"])
+    sized = near.join(sketches.select("key", F.col("size") + TEXT_COST), "key").toDF("key", "label", "cost")
+    near = groups.with_parts(sized, "label", F.col("cost"), PART_SHINGLES).select("key", "label", "parts")
+    wanted = keyed.select("key", "text").dropDuplicates(["key"]).join(near, "key")
+    sets = wanted.mapInArrow(_shingle_sets, "key long, label long, parts long, shingles binary")
     links = materialize(
-        _in_blocks(wanted, "label", F.length("text") + TEXT_COST, PART_CHARS)
-        .mapInArrow(_verified_links(threshold), "a long, b long, n_links long")
+        groups.in_blocks(sets, "label").mapInArrow(_verified_links(threshold), "a long, b long, n_links long")
     )
-    labels = _labels(links.where("a != b").select("a", "b"))
-    degree = links.groupBy(F.col("a").alias("key")).agg(F.sum("n_links").alias("n_links"))
-    members = keyed.select("doc_id", "key").join(labels, "key", "left").join(degree, "key", "left").select(
-        "doc_id", F.coalesce("label", "key").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    labels = groups.connected_groups(links.where("b is not null").select("a", "b"))
+    degree = links.where("b is null").groupBy(F.col("a").alias("key")).agg(F.sum("n_links").alias("n_links"))
+
+    first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
+    by_text = first.join(labels, "key", "left").join(degree, "key", "left").select(
+        "key", "first", F.coalesce("label", "key").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
-    first = members.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    return members.join(first, "label").select("doc_id", "class_id", "n_links")
+    classes = by_text.groupBy("label").agg(F.min("first").alias("class_id"))
+    by_text = by_text.join(classes, "label").select("key", "class_id", "n_links")
+    return keyed.select("doc_id", "key").join(by_text, "key").select("doc_id", "class_id", "n_links")
 
 
 def keep_one_per_group(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with its first row of each group of near copies, all columns unchanged."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_copy_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), threshold)
-    first = groups.where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_row"))
-    return numbered.join(first, "_row", "left_semi").select(docs.columns)
-
-
-def _labels(links: DataFrame) -> DataFrame:
-    """The connected group of each linked text: (key, label)."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    nodes = both.select(F.col("a").alias("id")).distinct()
-    edges = both.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return connected_labels(nodes, edges).withColumnRenamed("id", "key")
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    near = near_copy_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"), threshold)
+    first = near.where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("row"))
+    return numbered.join(first, "row", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
