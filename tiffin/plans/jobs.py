@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import churn, cohorts, delivery, merges, quality, restaurants, rfm, trends
+from tiffin.operators import (
+    churn,
+    cohorts,
+    delivery,
+    history,
+    lifetimes,
+    merges,
+    quality,
+    restaurants,
+    rfm,
+    trends,
+)
 from tiffin.sources import feeds
 from tiffin.sources import tables as t
 from tiffin.sources.csv_files import csv_lines
@@ -345,6 +356,41 @@ def customer_retention_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_retention_profile(t.read_orders(spark, root), t.read_customers(spark, root))
 
 
+# --- lifetimes and history ---------------------------------------------------------------
+
+
+def customer_survival_curve_job(spark: SparkSession, root: str) -> DataFrame:
+    return lifetimes.customer_survival_curve(t.read_orders(spark, root))
+
+
+def churn_diagnosis_job(spark: SparkSession, root: str) -> DataFrame:
+    return lifetimes.churn_diagnosis(t.read_orders(spark, root), t.read_customers(spark, root))
+
+
+def rating_drop_threshold_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.rating_drop_threshold(t.read_orders(spark, root))
+
+
+def customer_history_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Versions of all customer records, written as a table and read back."""
+    versions = history.customer_history(t.read_customers(spark, root), t.read_customer_feed(spark, root))
+    return replace_table(versions, f"{namespace}.customer_history")
+
+
+def order_area_at_time_job(spark: SparkSession, root: str) -> DataFrame:
+    versions = history.customer_history(t.read_customers(spark, root), t.read_customer_feed(spark, root))
+    return history.order_area_at_time(t.read_orders(spark, root), versions)
+
+
+def revenue_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    orders = t.read_orders(spark, root)
+    return merges.revenue_restatement(
+        orders, merges.merge_order_corrections(orders, t.read_order_feed(spark, root))
+    )
+
+
 # --- quality -----------------------------------------------------------------------------
 
 
@@ -383,35 +429,31 @@ def listed_vs_observed_rating_job(spark: SparkSession, root: str) -> DataFrame:
 # --- feeds, merges and setup -------------------------------------------------------------
 
 
-def _load(lines: DataFrame, load, rules, name: str, namespace: str) -> DataFrame:
+def _load(lines: DataFrame, rules, name: str, namespace: str) -> DataFrame:
     """Write the table ``name`` and its rejected lines; return the table as read back."""
-    replace_table(feeds.rejected_lines(lines, rules, name), f"{namespace}.{name}_quarantine")
-    return replace_table(load(lines), f"{namespace}.{name}")
+    parsed = materialize(feeds.parse_lines(lines, rules))
+    replace_table(feeds.rejected_from(parsed, name), f"{namespace}.{name}_quarantine")
+    return replace_table(feeds.load_from(parsed, rules), f"{namespace}.{name}")
 
 
 def load_order_feed_job(
     spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
-    lines = t.read_order_feed(spark, root)
-    return _load(lines, feeds.load_order_feed, feeds.ORDER_RULES, feeds.SOURCE_ORDERS, namespace)
+    return _load(t.read_order_feed(spark, root), feeds.ORDER_RULES, feeds.SOURCE_ORDERS, namespace)
 
 
 def load_customer_feed_job(
     spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     lines = t.read_customer_feed(spark, root)
-    return _load(
-        lines, feeds.load_customer_feed, feeds.CUSTOMER_RULES, feeds.SOURCE_CUSTOMERS, namespace
-    )
+    return _load(lines, feeds.CUSTOMER_RULES, feeds.SOURCE_CUSTOMERS, namespace)
 
 
 def load_restaurant_feed_job(
     spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     lines = t.read_restaurant_feed(spark, root)
-    return _load(
-        lines, feeds.load_restaurant_feed, feeds.RESTAURANT_RULES, feeds.SOURCE_RESTAURANTS, namespace
-    )
+    return _load(lines, feeds.RESTAURANT_RULES, feeds.SOURCE_RESTAURANTS, namespace)
 
 
 def load_csv_files(
@@ -420,12 +462,12 @@ def load_csv_files(
 ) -> DataFrame:
     """Load three CSV paths into the customers, restaurants and orders tables, each with its
     rejected lines beside it, and return the orders table."""
-    for path, load, rules, name in (
-        (customers, feeds.load_customer_feed, feeds.CUSTOMER_RULES, feeds.SOURCE_CUSTOMERS),
-        (restaurants, feeds.load_restaurant_feed, feeds.RESTAURANT_RULES, feeds.SOURCE_RESTAURANTS),
-        (orders, feeds.load_order_feed, feeds.ORDER_RULES, feeds.SOURCE_ORDERS),
+    for path, rules, name in (
+        (customers, feeds.CUSTOMER_RULES, feeds.SOURCE_CUSTOMERS),
+        (restaurants, feeds.RESTAURANT_RULES, feeds.SOURCE_RESTAURANTS),
+        (orders, feeds.ORDER_RULES, feeds.SOURCE_ORDERS),
     ):
-        loaded = _load(csv_lines(spark, path, rules), load, rules, name, namespace)
+        loaded = _load(csv_lines(spark, path, rules), rules, name, namespace)
     return loaded
 
 

@@ -1,15 +1,17 @@
-"""The whole retention run: setup from the raw feeds, then the four analyses, every result set
-written to the catalog."""
+"""Whole runs that write to the catalog: setup from the raw feeds with all four analyses, and the
+nightly refresh of the loaded tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators import churn, cohorts, delivery, restaurants, rfm
+from tiffin.functions.exprs import churn_class
+from tiffin.operators import churn, cohorts, delivery, merges, restaurants, rfm
 from tiffin.plans import jobs
 from tiffin.session import materialize
-from tiffin.sources.catalog import DEFAULT_NAMESPACE, replace_table
+from tiffin.sources import tables as t
+from tiffin.sources.catalog import DEFAULT_NAMESPACE, point_to_version, replace_table, write_version
 
 
 def retention_analytics_run(
@@ -56,3 +58,42 @@ def retention_analytics_run(
     return spark.createDataFrame(written, "analysis string, table_name string, records bigint").select(
         "analysis", "table_name", F.col("records").cast("bigint")
     )
+
+
+def nightly_retention_refresh(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Apply the customer and order feeds to the loaded tables and rebuild each customer's profile.
+
+    The profile also has the churn class from before the update, so that changes can be seen.  Returns
+    it as written.  All three tables are written first and only then take effect, one right after the
+    other.  A run that stops before that leaves the old tables; the inputs are never changed, so a rerun
+    always leaves the same three tables.
+    """
+    orders, customers = t.read_orders(spark, root), t.read_customers(spark, root)
+    versions = {
+        "nightly_customers": write_version(
+            merges.merge_customer_updates(customers, t.read_customer_feed(spark, root)),
+            f"{namespace}.nightly_customers",
+        ),
+        "nightly_orders": write_version(
+            merges.merge_order_corrections(orders, t.read_order_feed(spark, root)), f"{namespace}.nightly_orders"
+        ),
+    }
+    new_customers, new_orders = (spark.read.parquet(folder) for folder in versions.values())
+    before = churn.customer_recency(orders).select(
+        "customer_id", churn_class(F.col("days_since_last_order")).alias("previous_churn_status")
+    )
+    profile = (
+        jobs.customer_retention_profile(new_orders, new_customers)
+        .join(new_customers.select("customer_id", "city_area"), "customer_id")
+        .join(before, "customer_id", "left")
+        .select(
+            "customer_id", "city_area", "cohort_month", "churn_status", "previous_churn_status",
+            "rfm_segment", "delivered_orders",
+        )
+    )
+    versions["nightly_profile"] = write_version(profile, f"{namespace}.nightly_profile")
+    for name, folder in versions.items():
+        written = point_to_version(spark, f"{namespace}.{name}", folder)
+    return written

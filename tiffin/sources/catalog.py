@@ -33,16 +33,26 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> str:
     return spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
 
 
-def replace_table(df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` as table ``target`` (``namespace.name``), replacing any earlier version.
-
-    Every row is written, repeats included.  Returns the table as read back from storage.
-    """
-    spark = df.sparkSession
+def write_version(df: DataFrame, target: str) -> str:
+    """Write ``df`` to a fresh version folder of ``target`` and return the folder."""
     ns, name = _split(target)
-    location = ensure_namespace(spark, ns)
+    location = ensure_namespace(df.sparkSession, ns)
     version = f"{location}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def point_to_version(spark: SparkSession, target: str, version: str) -> DataFrame:
+    """Make ``version`` the current content of table ``target``."""
+    ns, name = _split(target)
     qualified = f"`{ns}`.`{name}`"
     spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{version}`")
     return spark.table(qualified)
+
+
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as table ``target`` (``namespace.name``), replacing any earlier version.
+
+    Every row is written, repeats included.  Returns the table as read back from storage.
+    """
+    return point_to_version(df.sparkSession, target, write_version(df, target))

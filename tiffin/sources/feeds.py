@@ -177,7 +177,11 @@ def pick_line_per_key(
 
 
 def _load(lines: DataFrame, rules: tuple[FieldRule, ...]) -> DataFrame:
-    parsed = parse_lines(lines, rules)
+    return load_from(parse_lines(lines, rules), rules)
+
+
+def load_from(parsed: DataFrame, rules: tuple[FieldRule, ...]) -> DataFrame:
+    """Typed rows of parsed lines: the first valid line of each key, the first column."""
     columns = [r.name for r in rules]
     return pick_line_per_key(valid_rows(parsed, rules), rules[0].name, columns)
 
@@ -200,7 +204,11 @@ def load_restaurant_feed(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, rules: tuple[FieldRule, ...], source: str) -> DataFrame:
     """Data lines of one feed that cannot be loaded, with the first reason."""
-    parsed = parse_lines(lines, rules)
+    return rejected_from(parse_lines(lines, rules), source)
+
+
+def rejected_from(parsed: DataFrame, source: str) -> DataFrame:
+    """Rejected lines of parsed ones."""
     return parsed.where(F.col("reason").isNotNull()).select(
         F.lit(source).alias("source_table"),
         "feed_file",
