@@ -187,10 +187,13 @@ def fill_sequences(
     return sequences
 
 
-def split_at_powers(sequence: list[tuple[int, int, int]], full: int) -> list[list[tuple[int, int, int]]]:
-    """A short sequence as sequences of 2^k tokens, which need no padding."""
+def split_at_powers(sequence: list[tuple[int, int, int]], limits: Limits) -> list[list[tuple[int, int, int]]]:
+    """A short sequence as sequences of 2^k tokens, which need no padding.
+
+    One that lacks fewer than ``min_cut`` tokens stays whole and is padded.
+    """
     left = sum(size for _, _, size in sequence)
-    if left == full:
+    if limits.tokens - left < limits.min_cut:
         return [sequence]
     pieces, parts = list(reversed(sequence)), []
     while left:
@@ -229,7 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
             nonlocal next_id, size
             length = np.array([len(x) for x in held])
             sequences = fill_sequences(length, length, limits)
-            packed = [part for s in sequences for part in split_at_powers(s, limits.tokens)]
+            packed = [part for s in sequences for part in split_at_powers(s, limits)]
             rows = []
             for sequence in packed:
                 offset = 0
