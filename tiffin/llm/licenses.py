@@ -2,8 +2,9 @@
 
 Every run of three words of every text is joined to the same runs in a small table of notices.
 Matches of one notice that lie on one diagonal (position in the text minus position in the
-notice) belong together; neighbouring diagonals are merged, so that a few inserted or missing
-words do not break a notice; a merged span counts when it holds enough of the notice.
+notice) belong together.  Each diagonal is merged with its neighbours, so that a few inserted or
+missing words do not break a notice.  The merged span is verified by its words: it counts when
+enough of the notice's words stand in it, each word counting once, however often it is repeated.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     ``n_base`` places hold a fixed phrase, the first and last at ``first_word`` and ``last_word``
     (words from 0; NULL if none); ``base_labels`` are theirs, ``labels`` also those of notices
-    found in part, ``score`` is the largest covered share.  NULL and empty texts have no words.
+    found in part, ``score`` is the largest share of a notice's words in one span.  NULL and empty texts have no words.
     Repeated rows are treated each.  Other columns are ignored.
     """
     empty_first = (F.element_at("words", 1) == "").cast("int")
@@ -94,20 +95,19 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
     )
     same_text = ("row", "doc_id", "n_words")
     diagonals = hits.groupBy(
-        *same_text, "notice", "label", "exact", "size", (F.col("at") - F.col("place")).alias("diagonal")
-    ).agg(F.count("*").alias("votes"))
-
-    # An exact phrase keeps its diagonals apart: each full one is a place of its own.
-    order = Window.partitionBy("row", "notice").orderBy("diagonal")
-    far = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > SLACK)
-    spans = (
-        diagonals.withColumn("apart", F.coalesce(far, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("apart").over(order))
-        .groupBy(*same_text, "notice", "label", "exact", "size", "span")
-        .agg(F.min("diagonal").cast("long").alias("start"), F.sum("votes").alias("votes"))
-        .withColumn("cover", F.when(F.col("notice").isNotNull(), F.least(F.lit(1.0), F.col("votes") / F.col("size"))))
+        *same_text, "notice", "label", "exact", "size", (F.col("at") - F.col("place")).cast("long").alias("diagonal")
+    ).agg(F.collect_set("place").alias("places"))
+
+    # The frame holds at most 2 * SLACK + 1 diagonals, each with no more places than the notice has.
+    near = Window.partitionBy("row", "notice").orderBy("diagonal").rangeBetween(-SLACK, SLACK)
+    merged = F.when(~F.col("exact"), F.array_distinct(F.flatten(F.collect_list("places").over(near))))
+    words = F.array_distinct(
+        F.flatten(F.transform(F.coalesce(merged, "places"), lambda place: F.sequence(place, place + GRAM - 1)))
     )
-    base = F.col("exact") & (F.col("votes") == F.col("size"))
+    spans = diagonals.withColumn(
+        "cover", F.when(F.col("notice").isNotNull(), F.size(words) / (F.col("size") + GRAM - 1))
+    )
+    base = F.col("exact") & (F.size("places") == F.col("size"))
     found = base | (~F.col("exact") & (F.col("cover") >= MIN_COVER))
 
     def labels(which: Column) -> Column:
@@ -115,8 +115,8 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     return spans.groupBy(*same_text).agg(
         F.count(F.when(base, 1)).alias("n_base"),
-        F.min(F.when(base, F.col("start"))).alias("first_word"),
-        F.max(F.when(base, F.col("start"))).alias("last_word"),
+        F.min(F.when(base, F.col("diagonal"))).alias("first_word"),
+        F.max(F.when(base, F.col("diagonal"))).alias("last_word"),
         labels(base).alias("base_labels"), labels(found).alias("labels"),
         F.coalesce(F.max("cover"), F.lit(0.0)).alias("score"),
     ).drop("row")
