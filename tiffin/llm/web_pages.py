@@ -5,7 +5,8 @@ lines of a page are aligned with its neighbour's by a longest common subsequence
 is the site's, not the page's, and goes.  Furniture whose wording changes from page to page
 (menus, adverts, comments) is known by its markup.  Lines of an ``<article>`` or ``<main>``
 element are the author's own: of those, only shared lines made of links go, because copies of an
-article and quoted passages must survive.
+article and quoted passages must survive.  Pages whose other lines are alike too are copies of each
+other, and nothing is deleted from them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tiffin.sources.tables import read_table
 
-#: Two pages that share more of their words than this are copies and say nothing of a template.
+#: Two pages are copies if their other lines share more of their words than this.
 COPY_SHARE = 0.8
 
 _TAG = re.compile(
@@ -48,15 +49,22 @@ FURNITURE_NAMES = frozenset(
     "popup promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+#: Words that may stand beside these in the label of furniture inside an article.
+PART_NAMES = frozenset(
+    "area bar block box button buttons container form icons inner item items link links list panel post posts "
+    "section slot thread top unit wrap wrapper".split()
+)
 
 
 @dataclass
 class Line:
-    """A block of text; ``own`` if inside an article, ``linked`` characters stand in links."""
+    """A block of text; ``own`` if inside an article, ``linked`` characters stand in links.  ``doubtful``
+    if the article itself stands in an element that is named like furniture."""
 
     text: str
     own: bool
     linked: int
+    doubtful: bool = False
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
@@ -67,7 +75,9 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     for value in _NAMES.findall(attributes):
         for label in value.strip("\"'").lower().split():
             words = re.split(r"[-_]+", label)
-            if words[0] not in ("with", "has", "no") and not FURNITURE_NAMES.isdisjoint(words):
+            if words[0] in ("with", "has", "no") or FURNITURE_NAMES.isdisjoint(words):
+                continue
+            if not in_article or (FURNITURE_NAMES | PART_NAMES).issuperset(words):
                 return True
     return False
 
@@ -84,6 +94,7 @@ def page_lines(source: str) -> list[Line]:
     stack: list[str] = []
     open_tags: dict[str, int] = {}
     hidden = 0  # depth of the stack at which furniture begins, 0 if outside
+    doubtful = 0  # the same for furniture known by its name only, once an article begins in it
     end = 0
 
     def flush() -> None:
@@ -92,12 +103,12 @@ def page_lines(source: str) -> list[Line]:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 own = bool(open_tags.get("article") or open_tags.get("main"))
-                lines.append(Line(text, own, linked))
+                lines.append(Line(text, own, linked, doubtful > 0))
             parts.clear()
         linked = 0
 
     def close(name: str) -> None:
-        nonlocal hidden
+        nonlocal hidden, doubtful
         while stack:
             top = stack.pop()
             open_tags[top] -= 1
@@ -105,6 +116,8 @@ def page_lines(source: str) -> list[Line]:
                 break
         if len(stack) < hidden:
             hidden = 0
+        if doubtful and not (open_tags.get("article") or open_tags.get("main")):
+            hidden, doubtful = (doubtful if len(stack) >= doubtful else 0), 0
 
     source = _CUT_TAG.sub("", source)
     scan = _TAG.scanner(source)
@@ -139,6 +152,8 @@ def page_lines(source: str) -> list[Line]:
         if name == "li" and open_tags.get("li") and stack[-1] not in ("ul", "ol", "menu"):
             close("li")
         in_article = bool(open_tags.get("article") or open_tags.get("main"))
+        if hidden and name in ("article", "main") and not in_article and stack[hidden - 1] not in FURNITURE:
+            hidden, doubtful = 0, hidden
         stack.append(name)
         open_tags[name] = open_tags.get(name, 0) + 1
         if not hidden and _is_furniture(name, tag[3], in_article):
@@ -146,6 +161,11 @@ def page_lines(source: str) -> list[Line]:
     if not hidden and end < len(source):
         parts.append(source[end:])
     flush()
+    if any(x.doubtful for x in lines):
+        sure = [x for x in lines if not x.doubtful]
+        # An article in a doubtful place is the page's own only if nothing else could be.
+        if any(x.own for x in sure) or 2 * sum(len(x.text) for x in sure) > sum(len(x.text) for x in lines):
+            return sure
     return lines
 
 
@@ -178,13 +198,19 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
     return found[::-1]
 
 
+def _are_copies(a: list[str], b: list[str]) -> bool:
+    """Whether the lines that only one of two pages has are missing or alike."""
+    both = set(a) & set(b)
+    a, b = ({word for line in page if line not in both for word in line.split()} for page in (a, b))
+    return not a or not b or len(a & b) > COPY_SHARE * len(a | b)
+
+
 def main_text(lines: list[Line], neighbour: list[Line] | None) -> tuple[str, int]:
     """The page's text without lines that its neighbour has, and the number of lines deleted."""
     shared: set[int] = set()
     if neighbour:
         shared = set(common_lines([x.text for x in lines], [x.text for x in neighbour]))
-        size = sum(len(x.text) for x in lines)
-        if sum(len(lines[i].text) for i in shared) > COPY_SHARE * size:
+        if _are_copies([x.text for x in lines], [x.text for x in neighbour]):
             shared = set()
     kept = [
         x for i, x in enumerate(lines)
