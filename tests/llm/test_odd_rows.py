@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -21,6 +22,7 @@ from tiffin.llm import (
     personal_data,
     quality_rules,
     sharding,
+    texts,
     toxicity,
     web_pages,
 )
@@ -172,14 +174,27 @@ def test_shards_are_even_and_keep_groups(spark):
     assert len({(r.link, r.shard) for r in rows if r.link < 20}) == 20
 
 
-def test_personal_data_beyond_patterns():
-    numbers = [f"{200 + i} 555-{1000 + i}" for i in range(60)]
-    texts = [f"please call +1 ({n[:3]}) {n[4:]} after noon" for n in numbers]
-    labelled = [(t, personal_data.pattern_spans(t)) for t in texts]
-    assert labelled[0][1] == [(12, 3, 29)]
-    local, spans = personal_data.without_country_code(*labelled[0])
-    assert local[spans[0][0] : spans[0][2]] == "(200) 555-1000"
-    assert personal_data.redact(texts[0], labelled[0][1]) == "please call [phone] after noon"
+def test_personal_data_is_redacted():
+    text = "please call +1 (200) 555-1000 after noon"
+    spans = personal_data.pattern_spans(text)
+    assert spans == [(12, 3, 29)]
+    assert personal_data.redact(text, spans) == "please call [phone] after noon"
+
+
+def test_personal_data_in_unseen_sentences_and_numbers():
+    """The model knows other sentences and other numbers.  All data are made up."""
+    draw = random.Random(5)
+    model = personal_data.train(personal_data.labelled_examples(personal_data.SENTENCES[::2]))
+    counts = Counter()
+    for text, spans in personal_data.labelled_examples(personal_data.SENTENCES[1::2]):
+        if not spans or personal_data.KINDS[spans[0][1]] != "card":
+            text = "".join(str(draw.randint(1, 9)) if c in "123456789" else c for c in text)
+        chunk = next(texts.text_chunks([pa.RecordBatch.from_pydict({"text": [text]})]))
+        added = personal_data._added_spans(model, chunk).get(0, [])
+        found = [s for s in added if spans and s[0] < spans[0][2] and s[2] > spans[0][0]]
+        counts[bool(spans), bool(found if spans else added)] += 1
+    assert counts[True, True] > 0.8 * (counts[True, True] + counts[True, False]), counts
+    assert counts[False, True] < 0.1 * (counts[False, True] + counts[False, False]), counts
 
 
 def test_language_model_reads_counts_back():

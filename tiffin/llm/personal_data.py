@@ -3,8 +3,8 @@
 Patterns find what has a fixed form: e-mail addresses, IPv4 addresses, payment cards with a valid
 check digit, phone numbers with a country code.  A linear-chain model learns from a small labelled
 table how such words look and what stands around them, and adds numbers and addresses written in
-other ways.  It looks at words with a digit or an ``@`` and their neighbours; no other word can
-belong to these kinds.
+other ways.  It looks at words with a digit, an ``@`` or a spelled-out ``(at)`` and their neighbours;
+no other word can belong to these kinds.
 """
 
 from __future__ import annotations
@@ -25,8 +25,35 @@ from tiffin.llm.crf import ChainModel, Sequences, fit
 from tiffin.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Bounds of the labelled sample: number of texts and bytes of each.
-SAMPLE_TEXTS, SAMPLE_BYTES = 1_500, 20_000
+#: The labelled table: each written form stands in each sentence.  All data are made up; numbers and
+#: domains are ones reserved for examples.
+FORMS = {
+    "email": (
+        "ann@example.org", "ann.lee(at)example.org", "ann (at) example.org", "ann [at] example [dot] org",
+        "bo.ek [at] example.com", "info (at) example (dot) net", "k_wu@localhost", "ann@ example.org", "team[at]example.net",
+    ),
+    "ip": ("192.0.2.17", "198.51.100.4:8080", "203.0.113.0/24", "192-0-2-17", "2001:db8::17", "2001:db8:0:1::42"),
+    "card": (
+        "4111 1111 1111 1111", "4111111111111111", "5555-5555-5555-4444", "4111.1111.1111.1111", "3782 822463 10005",
+        "5555/5555/5555/4444",
+    ),
+    "phone": (
+        "+1 202 555 0143", "(202) 555-0143", "202-555-0143", "202.555.0143", "020 7946 0123", "0044 20 7946 0123",
+        "030 23125 014", "01 99 00 12 34", "(0)161 496 0234", "0161/4960234", "202 555 0143", "040-66969-123",
+    ),
+}
+#: Numbers that are no personal data.
+OTHER_NUMBERS = (
+    "2024", "2024-03-17", "17.03.2024", "03/17/2024", "12:30", "12:30:15", "1,250,000", "1.250.000,00", "$19.99", "3.14159",
+    "v2.10.3", "4.1.2", "10-12", "1914-1918", "978-3-16-148410-0", "ISBN 978 0 306 40615 7", "100 000", "7", "42%", "3rd",
+    "§ 14", "#1234567", "1234567890", "no. 5 5 5", "x1 = 20 30 40", "A4", "90210", "B2B", "@home", "100 200 300 400",
+    "0.25 0.50 0.75", "5 km", "20 30 40 50 60", "(12)", "[3]", "(at) noon", "1st 2nd 3rd",
+)
+SENTENCES = (
+    "{}", "Call {} today.", "Please write to {} for details.", "It was {} when the train came in.", "Our number is {}, ask for Kim.",
+    "We counted {} of them in the end", "Contact: {}", "paid with {} on Monday", "the server {} did not answer", "See page {} of the book.",
+    "Tel. {} or visit us.", "Reach me under {}!", "In {} the town had two schools.", "logged from {} again",
+)
 #: Words on either side of one with a digit or ``@`` that the model sees.
 CONTEXT = 2
 N_SLOTS = 1 << 16
@@ -36,8 +63,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]+")
 _MARKED = np.isin(np.arange(256), [ord(c) for c in "0123456789@"])
+_SPELLED_AT = re.compile(rb"[(\[](?:at|AT)[)\]]")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -93,11 +120,20 @@ def word_slots(words: list[str], before: list[str], after: list[str]) -> np.ndar
     return np.array(rows, np.int64).reshape(-1, 6)
 
 
+def _marked_bytes(data: np.ndarray, raw: bytes) -> np.ndarray:
+    """Bytes that make a word worth looking at."""
+    marked = _MARKED[data]
+    for m in _SPELLED_AT.finditer(raw):
+        marked[m.start()] = True
+    return marked
+
+
 def _windows(chunk: texts.Chunk) -> tuple[texts.Words, np.ndarray, np.ndarray, Sequences]:
     """All words, positions of those near a digit or ``@``, their slots, and runs of neighbours."""
     words = texts.find_words(chunk)
+    raw = chunk.data.tobytes()
     marks = np.zeros(len(chunk.data) + 1, np.int64)
-    np.cumsum(_MARKED[chunk.data], out=marks[1:])
+    np.cumsum(_marked_bytes(chunk.data, raw), out=marks[1:])
     marked = np.flatnonzero(marks[words.end] > marks[words.start])
     near = np.zeros(len(words), bool)
     for step in range(-CONTEXT, CONTEXT + 1):
@@ -106,7 +142,6 @@ def _windows(chunk: texts.Chunk) -> tuple[texts.Words, np.ndarray, np.ndarray, S
         at, own = at[inside], marked[inside]
         near[at[words.text[at] == words.text[own]]] = True
     at = np.flatnonzero(near)
-    raw = chunk.data.tobytes()
 
     def spell(i: np.ndarray) -> list[str]:
         inside = (i >= 0) & (i < len(words))
@@ -147,7 +182,9 @@ def _plausible(text: str, kind: int) -> bool:
     digits = re.sub(r"[^0-9]", "", text)
     if KINDS[kind] == "card":
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
-    return "@" in text if KINDS[kind] == "email" else len(digits) >= (4 if KINDS[kind] == "ip" else 7)
+    if KINDS[kind] == "email":
+        return "@" in text or _SPELLED_AT.search(text.encode()) is not None
+    return len(digits) >= (4 if KINDS[kind] == "ip" else 7)
 
 
 def _added_spans(model: ChainModel, chunk: texts.Chunk) -> dict[int, list[Span]]:
@@ -204,7 +241,8 @@ def find_personal_data(docs: DataFrame, model: ChainModel | None, redacted: bool
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in texts.text_chunks(batches):
             rows, n = chunk.rows, chunk.rows.num_rows
-            marks = np.concatenate([[0], np.cumsum(_MARKED[chunk.data])])[chunk.offsets]
+            marked = _marked_bytes(chunk.data, chunk.data.tobytes())
+            marks = np.concatenate([[0], np.cumsum(marked)])[chunk.offsets]
             own = {}
             new = _added_spans(shared.value, chunk) if shared.value else {}
             column = rows.column("text")
@@ -229,35 +267,24 @@ def find_personal_data(docs: DataFrame, model: ChainModel | None, redacted: bool
     return docs.mapInArrow(search, texts.with_columns(docs.schema, kinds))
 
 
-def without_country_code(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
-    """The same labelled text with its phone numbers written as within their country."""
-    out, moved, done = "", [], 0
-    for start, kind, end in spans:
-        code = _COUNTRY_CODE.match(text, start, end) if KINDS[kind] == "phone" and start >= done else None
-        if code:
-            out += text[done:start]
-            done = code.end()
-        shift = len(out) - done
-        moved.append((max(start, done) + shift, kind, end + shift))
-    return out + text[done:], moved
-
+def labelled_examples(sentences: tuple[str, ...] = SENTENCES) -> list[tuple[str, list[Span]]]:
+    """The labelled table as texts with their spans."""
+    rows = []
+    for sentence in sentences:
+        start = sentence.index("{")
+        for kind, name in enumerate(KINDS):
+            rows += [(sentence.format(form), [(start, kind, start + len(form))]) for form in FORMS[name]]
+        rows += [(sentence.format(number), []) for number in OTHER_NUMBERS]
+    return rows
 
-def train_on_patterns(docs: DataFrame) -> ChainModel | None:
-    """A model from a bounded sample of texts in which the patterns mark the spans.
 
-    Texts with phone numbers come a second time without country codes, which patterns cannot find.
-    """
-    size = F.octet_length("text")
-    rows = (
-        docs.select("text").where((size <= SAMPLE_BYTES) & F.col("text").rlike("[0-9@]{3}|@"))
-        .orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()
-    )
-    labelled = [(r[0], pattern_spans(r[0])) for r in rows]
-    local = [without_country_code(t, s) for t, s in labelled if any(KINDS[k] == "phone" for _, k, _ in s)]
-    return train(labelled + local)
+@lru_cache(maxsize=1)
+def example_model() -> ChainModel:
+    """The model of the labelled table, trained once per process."""
+    return train(labelled_examples())
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document of the ``documents`` table."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return find_personal_data(docs, train_on_patterns(docs)).drop("text")
+    return find_personal_data(docs, example_model()).drop("text")
