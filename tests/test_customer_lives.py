@@ -214,6 +214,64 @@ def test_nightly_refresh_survives_a_stop(spark, root, monkeypatch):
     assert bag(runs.nightly_retention_refresh(spark, root, "test_nightly").collect()) == first
 
 
+def _churn_class(last):
+    days = (AS_OF - last).days if last else 999
+    return next((name for limit, name in ((30, "Active"), (60, "At Risk"), (120, "Lapsing")) if days <= limit), "Churned")
+
+
+def test_retention_campaign_list(spark, root, orders):
+    days = defaultdict(set)
+    for r in orders:
+        if None not in (r["customer_id"], r["order_date"]):
+            days[r["customer_id"]].add(r["order_date"])
+    delivered, cohort = _delivered_days(orders), defaultdict(list)
+    for customer, own in days.items():
+        first = min(own)
+        months = {(d.year - first.year) * 12 + d.month - first.month - (d.day < first.day) for d in own}
+        cohort[first.strftime("%Y-%m")].append((customer, 3 in months))
+    known, want = defaultdict(list), []
+    for r in rows(root, "diners"):
+        known[r["customer_id"]].append((r["customer_id"], r["username"], r["email"], r["city_area"]))
+    for month, members in cohort.items():
+        share = Decimal(100 * sum(active for _, active in members)) / len(members)
+        if month <= "2024-08" and share < 30:
+            for customer, _ in members:
+                last = delivered.get(customer)
+                want += [(*r, month, share.quantize(Decimal("0.1"), ROUND_HALF_UP), last and _churn_class(last[-1])) for r in known[customer]]
+    assert bag(jobs.retention_campaign_list_job(spark, root, "test_campaign").collect()) == bag(want)
+
+
+def test_churn_by_person(spark, root, orders):
+    accounts, person = [*rows(root, "diners"), *rows(root, "guest_accounts")], {}
+
+    def top(x):
+        while person.setdefault(x, x) != x:
+            x = person[x]
+        return x
+
+    for r in accounts:
+        for field in ("email", "username"):
+            key = (r[field] or "").strip().lower()
+            if key:
+                person[top((field, key))] = top(r["customer_id"])
+    groups, seen = defaultdict(set), defaultdict(set)
+    for r in accounts:
+        groups[top(r["customer_id"])].add(r["customer_id"])
+    for r in orders:
+        if r["order_status"] == "Delivered":
+            seen[r["customer_id"]].add((r["order_id"], r["order_date"]))
+    want = []
+    for members in groups.values():
+        placed = {c: seen[c] for c in members if c in seen}
+        if placed:
+            last = {c: max((d for _, d in own if d), default=None) for c, own in placed.items()}
+            latest = max((d for d in last.values() if d), default=None)
+            churned = sum(_churn_class(d) == "Churned" for d in last.values())
+            status = _churn_class(latest)
+            want.append((min(members), len(members), latest, sum(map(len, placed.values())), status, 0 if status == "Churned" else churned))
+    assert bag(jobs.churn_by_person_job(spark, root, "test_persons").collect()) == bag(want)
+
+
 def _sprees(orders, gap):
     own, want = defaultdict(list), []
     for r in orders:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.exprs import (
+    churn_class,
     completed_months,
     count_decimal,
     delivered_mask,
@@ -27,6 +28,7 @@ from tiffin.functions.exprs import (
     pct,
 )
 from tiffin.operators.base import distinct_orders
+from tiffin.operators.churn import customer_recency
 
 # Default reported cohort range and horizon.
 FIRST_COHORT = "2023-01"
@@ -153,6 +155,28 @@ def worst_cohorts(orders: DataFrame, month: int = 3, k: int = 5) -> DataFrame:
     return worst_from_activity(cohort_activity(orders), month, k)
 
 
+def retention_campaign_list(
+    orders: DataFrame, customers: DataFrame, month: int = 3, limit: int = 30, last: str = "2024-08"
+) -> DataFrame:
+    """Known customers of every cohort that kept under ``limit`` percent of its customers at ``month``,
+    with how to reach them and their churn class.
+
+    Cohorts up to ``last`` count, those with nobody active in that month included.
+    """
+    cohorts = cohort_activity(orders).groupBy("cohort_month", "cohort_size").agg(
+        F.coalesce(F.max(F.when(F.col("month_number") == month, F.col("active_customers"))), F.lit(0)).alias("active")
+    )
+    weak = cohorts.where((F.col("cohort_month") <= last) & (F.col("active") * 100 < F.col("cohort_size") * limit))
+    weak = weak.select("cohort_month", pct(F.col("active"), F.col("cohort_size")).alias("cohort_retention_pct"))
+    status = customer_recency(orders).select("customer_id", churn_class(F.col("days_since_last_order")).alias("churn_status"))
+    return (
+        customers.join(cohort_assignment(orders), "customer_id")
+        .join(weak, "cohort_month")
+        .join(status, "customer_id", "left")
+        .select("customer_id", "username", "email", "city_area", "cohort_month", "cohort_retention_pct", "churn_status")
+    )
+
+
 def cohort_retention_by_area(
     orders: DataFrame,
     customers: DataFrame,

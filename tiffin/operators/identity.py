@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.exprs import fold_text
+from tiffin.functions.exprs import CHURN_CLASSES, DEFAULT_AS_OF, as_date, churn_class, fold_text
+from tiffin.operators.churn import customer_recency
 from tiffin.session import materialize
 
 
@@ -80,3 +81,38 @@ def duplicate_customer_resolution(customers: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("id").alias("customer_id"), F.col("label").alias("person_id"), "group_size"
     )
+
+
+def account_persons(*accounts: DataFrame) -> DataFrame:
+    """The person behind each customer id of one or more account tables: (customer_id, person_id).
+
+    An id in several tables is one account with the records of all.
+    """
+    records = [table.select("customer_id", "email", "username") for table in accounts]
+    everyone = records[0]
+    for more in records[1:]:
+        everyone = everyone.unionByName(more)
+    ids = everyone.select(F.col("customer_id").alias("id")).distinct()
+    return connected_labels(ids, person_links(everyone)).toDF("customer_id", "person_id")
+
+
+def churn_by_person(orders: DataFrame, persons: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Churn class per person with delivered orders, by the latest order of all their accounts.
+
+    ``wrongly_churned`` counts accounts that look churned by themselves while the person still orders
+    elsewhere.
+    """
+    recency = customer_recency(orders, as_of)
+    own = churn_class(F.col("days_since_last_order")) == CHURN_CLASSES[-1]
+    per_account = persons.join(recency, "customer_id", "left").withColumn(
+        "churned", F.col("total_orders").isNotNull() & own
+    )
+    people = per_account.groupBy("person_id").agg(
+        F.count("*").alias("accounts"), F.max("last_order_date").alias("last_order_date"),
+        F.sum("total_orders").alias("total_orders"), F.count_if("churned").alias("churned"),
+    ).where("total_orders IS NOT NULL")
+    status = churn_class(F.datediff(as_date(as_of), F.col("last_order_date")))
+    return people.withColumn("churn_status", status).select(
+        "person_id", "accounts", "last_order_date", "total_orders", "churn_status",
+        F.when(F.col("churn_status") != CHURN_CLASSES[-1], F.col("churned")).otherwise(0).alias("wrongly_churned"),
+    )

@@ -384,6 +384,29 @@ def order_area_at_time_job(spark: SparkSession, root: str) -> DataFrame:
     return history.order_area_at_time(t.read_orders(spark, root), versions)
 
 
+def retention_campaign_list_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """The contact list, written as a table and read back."""
+    contacts = cohorts.retention_campaign_list(t.read_orders(spark, root), t.read_customers(spark, root))
+    return replace_table(contacts, f"{namespace}.retention_campaign")
+
+
+def churn_by_person_job(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Write which person holds each account and each person's churn class; return the latter."""
+    from tiffin.operators import identity
+
+    accounts = identity.account_persons(t.read_customers(spark, root), t.read_table(spark, root, t.GUEST_ACCOUNTS))
+    persons = replace_table(accounts, f"{namespace}.account_persons")
+    return replace_table(identity.churn_by_person(t.read_orders(spark, root), persons), f"{namespace}.churn_by_person")
+
+
+def delivery_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_timeline(t.read_table(spark, root, t.DELIVERY_LOG))
+
+
 def revenue_restatement_job(spark: SparkSession, root: str) -> DataFrame:
     orders = t.read_orders(spark, root)
     return merges.revenue_restatement(

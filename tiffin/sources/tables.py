@@ -14,6 +14,8 @@ RESTAURANTS = "eateries"
 ORDER_FEED = "order_feed"
 CUSTOMER_FEED = "diner_feed"
 RESTAURANT_FEED = "eatery_feed"
+GUEST_ACCOUNTS = "guest_accounts"
+DELIVERY_LOG = "delivery_log"
 
 
 def table_path(root: str, name: str) -> str:
