@@ -15,9 +15,11 @@ from tiffin.operators import (
     churn,
     cohorts,
     delivery,
+    dispatch,
     history,
     lifetimes,
     merges,
+    outlook,
     quality,
     restaurants,
     rfm,
@@ -407,6 +409,33 @@ def delivery_timeline_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery.delivery_timeline(t.read_table(spark, root, t.DELIVERY_LOG))
 
 
+def delivery_hours_report(
+    spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Write the delivery timeline and, from it, delivery minutes and ratings by hour; return the latter."""
+    timeline = replace_table(delivery_timeline_job(spark, root), f"{namespace}.delivery_timeline")
+    hours = dispatch.delivery_hours(timeline, t.read_orders(spark, root))
+    return replace_table(hours, f"{namespace}.delivery_hours").orderBy("hour")
+
+
+def delivery_load_peaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return dispatch.delivery_load_peaks(
+        delivery_timeline_job(spark, root), t.read_orders(spark, root), t.read_customers(spark, root)
+    )
+
+
+def cohort_retention_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.cohort_retention_forecast(t.read_orders(spark, root))
+
+
+def customer_alive_probability_job(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.customer_alive_probability(t.read_orders(spark, root))
+
+
+def churn_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.churn_drivers(t.read_orders(spark, root))
+
+
 def revenue_restatement_job(spark: SparkSession, root: str) -> DataFrame:
     orders = t.read_orders(spark, root)
     return merges.revenue_restatement(
