@@ -154,6 +154,17 @@ def test_shards_of_documents_without_text(spark):
     assert sharding.document_shards(spark, _root({"documents": _table(spark, texts).limit(0)})).collect() == []
 
 
+def test_only_groups_without_room_are_cut(spark):
+    """A third of all rows are copies of one text, and the pairs fill what is left."""
+    links = [0] * 2000 + [1 + i // 2 for i in range(3200)] + [5000 + i // 50 for i in range(800)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(links)), "row long, link long")).collect()
+    slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(8)}
+    assert all(x == list(range(750)) for x in slots.values())
+    cut = Counter(link for link, _ in {(r.link, r.shard) for r in rows})
+    assert cut.pop(0) <= 4 and max(cut.values()) <= 2
+    assert sum(n > 1 for n in cut.values()) <= 2
+
+
 def test_pipeline_with_odd_documents(spark, sf0001):
     """Planted documents: one clean, one with a test item, two copies, one without text, one empty."""
     draw = random.Random(8)

@@ -51,12 +51,44 @@ def _by_shard(values: list[int]) -> Column:
     return F.get(F.array(*(F.lit(v).cast("long") for v in values)), F.col("shard"))
 
 
+def _placed_together(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` (row, link) with the ``shard``, size ``n`` and ``fits`` of their group, the ``start`` of the group among
+    those of its shard, and their own ``place``.
+
+    Rows of one link come one after the other, groups that fit in no shard first, so that they are cut into
+    few parts.  The other groups are numbered in ranges by hash.  Rows are numbered
+    in cells of their group, so that a common link is spread over many tasks.
+    """
+    spread = F.pmod(F.xxhash64("link"), F.lit(LINK_RANGES))
+    groups = groups.withColumn("range", F.when(F.col("fits"), spread).otherwise(-1))
+    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    begins = groups.groupBy("shard", "range").agg(F.sum("n").alias("size")).select(
+        "shard", "range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin")
+    )
+    earlier = Window.partitionBy("shard", "range").orderBy("link").rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.join(F.broadcast(begins), ["shard", "range"]).select(
+        "link", "shard", "n", "fits", (F.col("begin") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("start")
+    )
+    rows = rows.withColumn("cell", F.pmod(F.xxhash64("row"), F.lit(ROW_RANGES)))
+    lower = Window.partitionBy("link").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = rows.groupBy("link", "cell").agg(F.count("*").alias("size")).select(
+        "link", "cell", F.coalesce(F.sum("size").over(lower), F.lit(0)).alias("skipped")
+    ).join(starts, "link")
+    within = Window.partitionBy("link", "cell").orderBy("row")
+    return rows.withColumn("number", F.row_number().over(within)).join(cells, ["link", "cell"]).select(
+        "row", "link", "shard", "n", "fits", "start", (F.col("start") + F.col("skipped") + F.col("number") - 1).alias("place")
+    )
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """One row per row of ``docs`` (row, link): ``row``, ``link``, ``shard``, ``slot``.
 
     ``row`` is unique; rows with equal ``link`` are linked.  Counts of two shards differ by one at
-    most; slots count from 0 without gaps.  A group larger than the room of its shard goes on in
-    another.  An empty table gives no rows.
+    most; slots count from 0 without gaps.  An empty table gives no rows.
+
+    Each round moves the linked rows that have no slot yet to the shard where most of their neighbours
+    are, among those with room for all of them.  Groups stay whole unless they are larger than any room
+    left.  These go first, while the others wait: they fill one shard and go on in another.
     """
     counts = docs.groupBy("link").agg(F.count("*").alias("n"))
     state = materialize(
@@ -71,21 +103,29 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     filled = [0] * shards
 
     while True:
-        waiting = state.where(F.col("linked") & F.col("slot").isNull())
-        if waiting.isEmpty():
+        left = [r - f for r, f in zip(room, filled)]
+        groups = state.where("linked").groupBy("link").agg(
+            F.count_if(F.col("slot").isNull()).alias("n"),
+            *(F.count_if(F.col("shard") == s).alias(f"near{s}") for s in range(shards)),
+        ).where("n > 0")
+        largest = groups.agg(F.max("n")).first()[0]
+        if largest is None:
             break
-        still_open = [s for s in range(shards) if room[s] > filled[s]]
-        neighbours = [
-            F.struct(F.count(F.when(F.col("shard") == s, 1)).alias("n"),
+        choices = [
+            F.struct((F.col("n") <= left[s]).alias("fits"), F.col(f"near{s}").alias("near"),
                      F.xxhash64("link", F.lit(s)).alias("draw"), F.lit(s).alias("shard"))
-            for s in still_open
+            for s in range(shards) if left[s]
         ]
-        best = neighbours[0] if len(neighbours) == 1 else F.greatest(*neighbours)
-        target = state.where("linked").groupBy("link").agg(best["shard"].alias("shard"))
-        moved = _numbered(waiting.drop("shard", "slot").join(target, "link"))
-        fits = F.col("place") < _by_shard([r - f for r, f in zip(room, filled)])
+        best = choices[0] if len(choices) == 1 else F.greatest(*choices)
+        target = groups.withColumn("best", best).select("link", "n", "best.fits", "best.shard")
+        waiting = state.where(F.col("linked") & F.col("slot").isNull()).select("row", "link")
+        moved = _placed_together(waiting, target)
+        if largest > max(left):
+            fits = ~F.col("fits") & (F.col("place") < _by_shard(left))
+        else:
+            fits = F.col("start") + F.col("n") <= _by_shard(left)
         moved = moved.select(
-            "row", "link", "linked", "shard",
+            "row", "link", F.lit(True).alias("linked"), "shard",
             F.when(fits, F.col("place") + _by_shard(filled)).alias("slot"),
         )
         state = materialize(state.where(~F.col("linked") | F.col("slot").isNotNull()).unionByName(moved))
