@@ -51,6 +51,11 @@ def _by_shard(values: list[int]) -> Column:
     return F.get(F.array(*(F.lit(v).cast("long") for v in values)), F.col("shard"))
 
 
+def _cell() -> Column:
+    """One of the parts into which the rows of each link are dealt."""
+    return F.pmod(F.xxhash64("row"), F.lit(ROW_RANGES))
+
+
 def _placed_together(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """``rows`` (row, link) with the ``shard``, size ``n`` and ``fits`` of their group, the ``start`` of the group among
     those of its shard, and their own ``place``.
@@ -69,7 +74,7 @@ def _placed_together(rows: DataFrame, groups: DataFrame) -> DataFrame:
     starts = groups.join(F.broadcast(begins), ["shard", "range"]).select(
         "link", "shard", "n", "fits", (F.col("begin") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("start")
     )
-    rows = rows.withColumn("cell", F.pmod(F.xxhash64("row"), F.lit(ROW_RANGES)))
+    rows = rows.withColumn("cell", _cell())
     lower = Window.partitionBy("link").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy("link", "cell").agg(F.count("*").alias("size")).select(
         "link", "cell", F.coalesce(F.sum("size").over(lower), F.lit(0)).alias("skipped")
@@ -90,10 +95,13 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     are, among those with room for all of them.  Groups stay whole unless they are larger than any room
     left.  These go first, while the others wait: they fill one shard and go on in another.
     """
-    counts = docs.groupBy("link").agg(F.count("*").alias("n"))
+    # Joined by link and cell, so that the rows of a common link meet its count in many tasks.
+    docs = docs.select("row", "link", _cell().alias("cell"))
+    linked = F.sum("n").over(Window.partitionBy("link")) > 1
+    counts = docs.groupBy("link", "cell").agg(F.count("*").alias("n")).select("link", "cell", linked.alias("linked"))
     state = materialize(
-        docs.join(counts, "link").select(
-            "row", "link", (F.col("n") > 1).alias("linked"),
+        docs.join(counts, ["link", "cell"]).select(
+            "row", "link", "linked",
             F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"),
             F.lit(None).cast("long").alias("slot"),
         )
