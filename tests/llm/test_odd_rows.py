@@ -201,11 +201,11 @@ def test_language_model_reads_counts_back():
     keys = language_model.texts.scramble(np.arange(1, 2_000, dtype=np.uint64))
     counts = np.where(np.arange(len(keys)) % 2, 9, 1)
     data = language_model.build_filter(keys, counts)
-    pairs = language_model.PairFilter(data, np.zeros(1, np.int64), np.array([8 * len(data)], np.uint64))
-    here, level = pairs.levels(keys)
-    assert here.all() and (level >= np.log2(counts).astype(int) + 1).all()
+    pairs = language_model.PairFilter.of_parts([data.tobytes()])
+    level = pairs.levels(keys)
+    assert (level >= np.log2(counts).astype(int) + 1).all()
     assert (level == np.log2(counts).astype(int) + 1).mean() > 0.97
-    assert (pairs.levels(keys + np.uint64(1))[1] > 0).mean() < 0.03
+    assert (pairs.levels(keys + np.uint64(1)) > 0).mean() < 0.03
 
 
 def test_language_model_knows_pairs_seen_once(spark):

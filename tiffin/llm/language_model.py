@@ -1,9 +1,14 @@
 """Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
 
 Counts are quantised to powers of two; every pair of words stands in the filter once, and once more
-per doubling of its count, which is read back by probing level after level until one is missing.  Single words keep exact counts: the commonest are sent to every worker, the rest are
-joined.  An unseen pair backs off to the single word.  All logarithms are sums over words, so both
-ways of looking up a count add up to the same score.
+per doubling of its count, which is read back by probing level after level until one is missing.
+An unseen pair backs off to the single word.  Single words keep exact counts: the commonest are sent
+to every worker, the rest are joined.
+
+The filter is cut into parts by a hash of the pair.  While all parts together are small, every worker
+gets them.  Otherwise each part stays in one task, and the pairs come to it: each chunk of documents
+sends its distinct pairs to their parts and gets their levels back.  Both ways read the documents once
+and find the same levels.
 """
 
 from __future__ import annotations
@@ -14,14 +19,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tiffin.llm import texts
 from tiffin.session import materialize
 from tiffin.sources.tables import read_table
 
-#: Largest filter sent to workers at once; a larger one is sent and probed in slices.
+#: Largest filter sent to every worker; the parts of a larger one stay in a task each.
 FILTER_BYTES = 256 << 20
 #: Common words sent to workers with their counts.
 COMMON_WORDS = 500_000
@@ -117,19 +125,24 @@ def build_filter(key: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PairFilter:
-    """The filters of some parts of the key space, one after the other; ``bits`` is 0 elsewhere."""
+    """The filters of all parts of the key space, one after the other."""
 
     data: np.ndarray
     start: np.ndarray
     bits: np.ndarray
 
-    def levels(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each pair's part is here, and its level: 1 for a count of 1 and
-        one more per doubling (0: unseen)."""
+    @classmethod
+    def of_parts(cls, filters: list[bytes | None]) -> PairFilter:
+        """From one filter per part; a part without pairs has none."""
+        data = [np.frombuffer(f or b"\0", np.uint8) for f in filters]
+        size = np.array([len(d) for d in data])
+        return cls(np.concatenate(data), np.cumsum(size) - size, 8 * size.astype(np.uint64))
+
+    def levels(self, key: np.ndarray) -> np.ndarray:
+        """The level of each pair: 1 for a count of 1 and one more per doubling (0: unseen)."""
         part = _part(key, len(self.bits))
-        here = self.bits[part] > 0
-        level = np.zeros(len(key), np.int64)
-        at, k = np.flatnonzero(here), 1
+        level = np.zeros(len(key), np.uint8)
+        at, k = np.arange(len(key)), 1
         while len(at):
             low, high = _two_hashes(key[at], k)
             for i in range(PROBES):
@@ -140,7 +153,7 @@ class PairFilter:
                 at, low, high = at[hit], low[hit], high[hit]
             level[at] = k
             k += 1
-        return here, level
+        return level
 
 
 def _merge(group: pa.Table) -> pa.Table:
@@ -170,9 +183,8 @@ def _merge(group: pa.Table) -> pa.Table:
     })
 
 
-def count_corpus(docs: DataFrame) -> DataFrame:
+def count_corpus(docs: DataFrame, parts: int) -> DataFrame:
     """Word counts and pair filters of ``docs`` (text), one row per part of the key space."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = docs.select("text").mapInArrow(
         _count(parts), "part int, counted int, keys binary, counts binary"
     )
@@ -218,97 +230,169 @@ class Totals:
     tokens: int
     words: int
     unseen: float
+    parts: int
+    filter_bytes: int
 
     @property
     def log_size(self) -> float:
         return float(np.log10(self.tokens + 0.5 * (self.words + 1)))
 
 
-def _filter_slices(model: DataFrame, max_bytes: int) -> Iterator[PairFilter]:
-    """The pair filters in slices of bounded size, each with whole parts of the key space."""
-    sizes = {r[0]: r[1] for r in model.select("part", F.octet_length("pairs")).collect()}
-    parts = int(model.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups: list[list[int]] = [[]]
-    for part in range(parts):
-        if groups[-1] and sum(sizes.get(p, 1) for p in groups[-1]) + sizes.get(part, 1) > max_bytes:
-            groups.append([])
-        groups[-1].append(part)
-    for group in groups:
-        got = dict(map(tuple, model.where(F.col("part").isin(group)).select("part", "pairs").collect()))
-        data = [np.frombuffer(got.get(p, b"\0"), np.uint8) for p in group]
-        start, bits = np.zeros(parts, np.int64), np.zeros(parts, np.uint64)
-        start[group] = np.cumsum([0, *map(len, data)])[:-1]
-        bits[group] = [8 * len(d) for d in data]
-        yield PairFilter(np.concatenate(data), start, bits)
-
-
 _PARTIAL = "n_tokens long, n_known long, base double, score double"
 _RARE = "array<struct<word: long, n: long, alone: long, before: long>>"
 
 
-def _score(pairs, common, totals: Totals):
-    """Per text: sums over tokens whose pair is in the slice, and its words that are not common.
+def _sums(rows: pa.RecordBatch, text, key, before, level, common, totals: Totals) -> pa.RecordBatch:
+    """Per text: sums over its tokens, whose pairs have the given levels, and its words that are not common.
 
     Of such a word, ``n`` is how often it stands there, ``alone`` how often its pair is unseen,
     and ``before`` how often it is the context of a pair that is known.
     """
+    n, (known, counts) = rows.num_rows, common
+    word, which = np.unique(key, return_inverse=True)
+    place = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
+    count = np.where(known[place] == word, counts[place], 0) if len(known) else np.zeros(len(word))
+    own = count[which]
+    earlier = np.concatenate([[0], own[:-1]])
+    earlier[before == _START] = totals.texts
+
+    seen = level > 0
+    base = np.where(own > 0, np.log10(own + 0.5) - totals.log_size, -totals.log_size)
+    score = np.where(
+        seen,
+        np.log10(1 - totals.unseen) + (level.astype(np.int64) - 1) * np.log10(2) - np.log10(np.maximum(earlier, 1)),
+        np.log10(totals.unseen) + base,
+    )
+    sums = [np.bincount(text, w, n) for w in (np.ones(len(key)), own > 0, base, score)]
+
+    rare, context = own == 0, seen & (earlier == 0)
+    at = np.concatenate([np.flatnonzero(rare), np.flatnonzero(context) - 1])
+    role = np.repeat([0, 1], [rare.sum(), context.sum()])
+    both = texts.scramble(key[at] + text[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    _, first, group = np.unique(both, return_index=True, return_inverse=True)
+    amounts = [
+        np.bincount(group, w, len(first)).astype(np.int64)
+        for w in (role == 0, (role == 0) & ~seen[at], role == 1)
+    ]
+    order = np.argsort(text[at[first]], kind="stable")
+    places = at[first][order]
+    structs = pa.StructArray.from_arrays(
+        [pa.array(key[places].view(np.int64)), *(pa.array(a[order]) for a in amounts)],
+        ["word", "n", "alone", "before"],
+    )
+    offsets = np.searchsorted(text[places], np.arange(n + 1)).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            rows.column("row"), rows.column("doc_id"),
+            *(pa.array(s.astype(np.int64)) for s in sums[:2]), *(pa.array(s) for s in sums[2:]),
+            pa.ListArray.from_arrays(pa.array(offsets), structs),
+        ],
+        ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"],
+    )
+
+
+def _score_here(pairs, common, totals: Totals):
+    """Sums of texts by a filter that every worker has."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filter_, (known, counts) = pairs.value, common.value
         for chunk in texts.text_chunks(batches):
-            n = chunk.rows.num_rows
             text, key = tokens(chunk)
             before, pair = contexts(text, key)
-            here, level = filter_.levels(pair)
-            word, which = np.unique(key, return_inverse=True)
-            place = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
-            count = np.where(known[place] == word, counts[place], 0) if len(known) else np.zeros(len(word))
-            own = count[which]
-            earlier = np.concatenate([[0], own[:-1]])
-            starts = before == _START
-            earlier[starts] = totals.texts
-
-            seen = level > 0
-            size = np.log10(own + 0.5) - totals.log_size
-            base = np.where(own > 0, size, -totals.log_size)
-            score_ = np.where(
-                seen,
-                np.log10(1 - totals.unseen) + (level - 1) * np.log10(2) - np.log10(np.maximum(earlier, 1)),
-                np.log10(totals.unseen) + base,
-            )
-            sums = [
-                np.bincount(text[here], w[here], n)
-                for w in (np.ones(len(key)), own > 0, base, score_)
-            ]
-
-            rare, context = here & (own == 0), here & seen & (earlier == 0)
-            at = np.concatenate([np.flatnonzero(rare), np.flatnonzero(context) - 1])
-            role = np.repeat([0, 1], [rare.sum(), context.sum()])
-            both = texts.scramble(key[at] + text[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            _, first, group = np.unique(both, return_index=True, return_inverse=True)
-            amounts = [
-                np.bincount(group, w, len(first)).astype(np.int64)
-                for w in (role == 0, (role == 0) & ~seen[at], role == 1)
-            ]
-            order = np.argsort(text[at[first]], kind="stable")
-            places = at[first][order]
-            structs = pa.StructArray.from_arrays(
-                [pa.array(key[places].view(np.int64)), *(pa.array(a[order]) for a in amounts)],
-                ["word", "n", "alone", "before"],
-            )
-            offsets = np.searchsorted(text[places], np.arange(n + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    chunk.rows.column("row"), chunk.rows.column("doc_id"),
-                    *(pa.array(s.astype(np.int64)) for s in sums[:2]), *(pa.array(s) for s in sums[2:]),
-                    pa.ListArray.from_arrays(pa.array(offsets), structs),
-                ],
-                ["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"],
+            distinct, which = np.unique(pair, return_inverse=True)
+            level = pairs.value.levels(distinct)[which]
+            yield _sums(chunk.rows, text, key, before, level, common.value, totals)
+
+    return score
+
+
+def _by_part(pair: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs ordered by part and key, where each part begins, and the place of each pair."""
+    distinct, which = np.unique(pair, return_inverse=True)
+    part = _part(distinct, parts)
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], np.searchsorted(part[order], np.arange(parts + 1)), place[which]
+
+
+def _send_pairs(parts: int, schema: pa.Schema):
+    """The rows of each chunk of texts, and its distinct pairs in one row per part."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in texts.text_chunks(batches):
+            number = chunk.rows.column("row")[0].as_py()
+            distinct, begin, _ = _by_part(contexts(*tokens(chunk))[1], parts)
+            used = np.flatnonzero(np.diff(begin))
+            for columns, part in (
+                ({name: chunk.rows.column(name) for name in ("row", "doc_id", "text")},
+                 np.full(chunk.rows.num_rows, number % parts)),
+                ({"pairs": pa.array([distinct[begin[p] : begin[p + 1]].tobytes() for p in used], pa.binary())}, used),
+            ):
+                columns |= {"chunk": pa.array(np.full(len(part), number)), "part": pa.array(part.astype(np.int32))}
+                yield pa.RecordBatch.from_arrays(
+                    [columns.get(f.name, pa.nulls(len(part), f.type)).cast(f.type) for f in schema], schema=schema
+                )
+
+    return send
+
+
+def _find_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the pairs of each row by their levels in the filter, which comes before them."""
+    held, part = PairFilter.of_parts([None]), None
+    for batch in batches:
+        found: list[bytes | None] = []
+        for own, pairs, filter_ in zip(*(batch.column(name) for name in ("part", "pairs", "filter"))):
+            if filter_.is_valid:
+                held, part = PairFilter.of_parts([filter_.as_py()]), own.as_py()
+            elif pairs.is_valid and own.as_py() != part:
+                held, part = PairFilter.of_parts([None]), own.as_py()
+            found.append(
+                held.levels(np.frombuffer(pairs.as_py(), np.uint64)).tobytes() if pairs.is_valid else None
             )
+        names = ["chunk", "part", "row", "doc_id", "text"]
+        answers = pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in names), pa.array(found, pa.binary())], [*names, "levels"]
+        )
+        yield answers.filter(pc.is_valid(answers.column("chunk")))
+
+
+def _score_answered(parts: int, common, totals: Totals):
+    """Sums of the texts of a chunk, whose pairs have come back with their levels."""
+
+    def score(group: pa.Table) -> pa.Table:
+        rows = group.filter(pc.is_valid(group.column("row"))).combine_chunks().to_batches()[0]
+        answers = group.filter(pc.is_valid(group.column("levels"))).sort_by("part")
+        level = np.frombuffer(b"".join(answers.column("levels").to_pylist()), np.uint8)
+        text, key = tokens(texts.Chunk(rows, *texts.text_bytes(rows.column("text"))))
+        before, pair = contexts(text, key)
+        place = _by_part(pair, parts)[2]
+        return pa.Table.from_batches([_sums(rows, text, key, before, level[place], common.value, totals)])
 
     return score
 
 
+def _partial_scores(docs: DataFrame, model: DataFrame, common, totals: Totals, filter_bytes: int) -> DataFrame:
+    """Sums of each row of ``docs`` (row, doc_id, text) over its tokens, without the counts of rare words."""
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    schema = f"row long, doc_id {kind}, {_PARTIAL}, rare {_RARE}"
+    parts = totals.parts
+    if totals.filter_bytes <= filter_bytes:
+        filters = dict(map(tuple, model.select("part", "pairs").collect()))
+        pairs = spark.sparkContext.broadcast(PairFilter.of_parts([filters.get(p) for p in range(parts)]))
+        return docs.mapInArrow(_score_here(pairs, common, totals), schema)
+
+    sent = StructType.fromDDL(f"chunk long, part int, row long, doc_id {kind}, text string, pairs binary")
+    questions = docs.mapInArrow(_send_pairs(parts, to_arrow_schema(sent)), sent)
+    filters = model.select("part", F.col("pairs").alias("filter"))
+    answers = (
+        questions.unionByName(filters, allowMissingColumns=True)
+        .repartitionById(parts, "part")
+        .sortWithinPartitions("part", F.col("filter").isNull())
+        .mapInArrow(_find_levels, f"chunk long, part int, row long, doc_id {kind}, text string, levels binary")
+    )
+    return answers.groupBy("chunk").applyInArrow(_score_answered(parts, common, totals), schema)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text), scored by a model of ``training`` (text).
 
@@ -318,27 +402,22 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
     Without training texts every token is unseen.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    model = count_corpus(training)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    model = count_corpus(training, parts)
     sums = model.agg(
-        F.sum("n_tokens"), F.sum("n_words"), F.sum("n_once"), F.sum("n_texts"),
+        F.sum("n_tokens"), F.sum("n_words"), F.sum("n_once"), F.sum("n_texts"), F.sum(F.octet_length("pairs")),
         *(F.sum(F.get("levels", F.lit(i))) for i in range(64)),
     ).first()
-    n_tokens, n_words, n_once, n_texts = (x or 0 for x in sums[:4])
+    n_tokens, n_words, n_once, n_texts, size = (x or 0 for x in sums[:5])
     unseen = min(max(n_once / n_tokens, 0.01), 0.99) if n_tokens else 0.99
-    totals = Totals(n_texts, n_tokens, n_words, unseen)
-    at_least = np.cumsum([x or 0 for x in sums[:3:-1]])[::-1]
+    totals = Totals(n_texts, n_tokens, n_words, unseen, parts, size)
+    at_least = np.cumsum([x or 0 for x in sums[:4:-1]])[::-1]
     level = int(np.argmax(at_least <= COMMON_WORDS))
     common = spark.sparkContext.broadcast(_common(model, level))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    partial = None
-    for pairs in _filter_slices(model, filter_bytes):
-        one = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-            _score(spark.sparkContext.broadcast(pairs), common, totals),
-            f"row long, doc_id {kind}, {_PARTIAL}, rare {_RARE}",
-        )
-        partial = one if partial is None else partial.unionByName(one)
-    partial = materialize(partial)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    partial = materialize(_partial_scores(numbered, model, common, totals, filter_bytes))
 
     count = F.coalesce("count", F.lit(0))
     found = (
