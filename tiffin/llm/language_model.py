@@ -31,6 +31,8 @@ from tiffin.sources.tables import read_table
 
 #: Largest filter sent to every worker; the parts of a larger one stay in a task each.
 FILTER_BYTES = 256 << 20
+#: Steps in which the driver fetches such a filter.
+FETCHES = 8
 #: Common words sent to workers with their counts.
 COMMON_WORDS = 500_000
 BITS_PER_ENTRY, PROBES = 10, 5
@@ -134,9 +136,20 @@ class PairFilter:
     @classmethod
     def of_parts(cls, filters: list[bytes | None]) -> PairFilter:
         """From one filter per part; a part without pairs has none."""
-        data = [np.frombuffer(f or b"\0", np.uint8) for f in filters]
-        size = np.array([len(d) for d in data])
-        return cls(np.concatenate(data), np.cumsum(size) - size, 8 * size.astype(np.uint64))
+        filled = cls.with_sizes(np.array([len(f or b"") for f in filters]))
+        for part, data in enumerate(filters):
+            filled.put(part, data or b"")
+        return filled
+
+    @classmethod
+    def with_sizes(cls, size: np.ndarray) -> PairFilter:
+        """Empty filters of so many bytes; one of no bytes gets one, in which nothing is found."""
+        size = np.maximum(size, 1)
+        return cls(np.zeros(size.sum(), np.uint8), np.cumsum(size) - size, 8 * size.astype(np.uint64))
+
+    def put(self, part: int, data: bytes) -> None:
+        """Fill the filter of a part."""
+        self.data[self.start[part] : self.start[part] + len(data)] = np.frombuffer(data, np.uint8)
 
     def levels(self, key: np.ndarray) -> np.ndarray:
         """The level of each pair: 1 for a count of 1 and one more per doubling (0: unseen)."""
@@ -371,15 +384,27 @@ def _score_answered(parts: int, common, totals: Totals):
     return score
 
 
+def _whole_filter(model: DataFrame, parts: int) -> PairFilter:
+    """The filters of all parts, fetched a few at a time so that the driver holds them once."""
+    size = np.zeros(parts, np.int64)
+    for part, n in model.select("part", F.octet_length("pairs")).collect():
+        size[part] = n
+    whole = PairFilter.with_sizes(size)
+    for part, data in model.select("part", "pairs").coalesce(FETCHES).toLocalIterator():
+        whole.put(part, data)
+    return whole
+
+
 def _partial_scores(docs: DataFrame, model: DataFrame, common, totals: Totals, filter_bytes: int) -> DataFrame:
     """Sums of each row of ``docs`` (row, doc_id, text) over its tokens, without the counts of rare words."""
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {kind}, {_PARTIAL}, rare {_RARE}"
     parts = totals.parts
     if totals.filter_bytes <= filter_bytes:
-        filters = dict(map(tuple, model.select("part", "pairs").collect()))
-        pairs = spark.sparkContext.broadcast(PairFilter.of_parts([filters.get(p) for p in range(parts)]))
-        return docs.mapInArrow(_score_here(pairs, common, totals), schema)
+        pairs = spark.sparkContext.broadcast(_whole_filter(model, parts))
+        scored = materialize(docs.mapInArrow(_score_here(pairs, common, totals), schema))
+        pairs.destroy()
+        return scored
 
     sent = StructType.fromDDL(f"chunk long, part int, row long, doc_id {kind}, text string, pairs binary")
     questions = docs.mapInArrow(_send_pairs(parts, to_arrow_schema(sent)), sent)
@@ -390,7 +415,7 @@ def _partial_scores(docs: DataFrame, model: DataFrame, common, totals: Totals, f
         .sortWithinPartitions("part", F.col("filter").isNull())
         .mapInArrow(_find_levels, f"chunk long, part int, row long, doc_id {kind}, text string, levels binary")
     )
-    return answers.groupBy("chunk").applyInArrow(_score_answered(parts, common, totals), schema)
+    return materialize(answers.groupBy("chunk").applyInArrow(_score_answered(parts, common, totals), schema))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
@@ -417,7 +442,8 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    partial = materialize(_partial_scores(numbered, model, common, totals, filter_bytes))
+    partial = _partial_scores(numbered, model, common, totals, filter_bytes)
+    common.destroy()
 
     count = F.coalesce("count", F.lit(0))
     found = (
