@@ -210,3 +210,6 @@ def test_alert_is_raised_by_the_events_of_other_orders_and_withdrawn(spark):
     assert after(2, "delivered", 60) == [(1, True)]
     assert after(1, "delivered", 70) == [(1, False)]
     assert after(1, "delivered", 40) == []
+    assert after(3, "placed", 120) == []
+    # Order 2 ended in time, so the log of alerts never mentions it.
+    assert {r.order_id for r in spark.read.parquet(f"{state}/alerts").collect()} == {1}

@@ -7,8 +7,8 @@ by the batch, which a replayed batch overwrites:
 * ``pending``: orders whose alert is not due yet.  An alert becomes due because other orders' events move
   time on, so the next batch looks at these again.  They are the orders placed within the limit.
 * ``clock``: the latest event time, in microseconds.
-* ``alerts``: what is known of each due order that the batch touched or that became due.  A late event that
-  disproves an alert adds a row that withdraws it.
+* ``alerts``: the orders that are due an alert, as far as the batch touched them or they became due.  A late
+  event that disproves an alert adds a row that withdraws it.
 """
 
 from __future__ import annotations
@@ -86,15 +86,21 @@ def watch_slow_deliveries(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         read = batch.sparkSession.read
         touched = batch.persist()
-        clock = touched.select(F.unix_micros(F.max("latest")).alias("clock")).unionByName(
-            read.schema(_CLOCK).parquet(part("clock", batch_id - 1))
-        )
+        earlier = read.schema(_CLOCK).parquet(part("clock", batch_id - 1))
+        clock = touched.select(F.unix_micros(F.max("latest")).alias("clock")).unionByName(earlier)
         clock.agg(F.max("clock").alias("clock")).write.mode("overwrite").parquet(part("clock", batch_id))
-        now = F.timestamp_micros(F.lit(read.schema(_CLOCK).parquet(part("clock", batch_id)).first().clock))
+        before, now = (
+            F.timestamp_micros(F.lit(row.clock if row else None).cast("long"))
+            for row in (earlier.first(), read.schema(_CLOCK).parquet(part("clock", batch_id)).first())
+        )
         waiting = read.schema(_PENDING).parquet(part("pending", batch_id - 1))
         current = touched.unionByName(waiting.join(touched.select("order_id"), "order_id", "left_anti"))
         current.where(F.col("alert_at") > now).write.mode("overwrite").parquet(part("pending", batch_id))
-        _alert_rows(current.where(F.col("alert_at") <= now)).write.mode("overwrite").parquet(part("alerts", batch_id))
+        # Events can only move an order's alert to an earlier time, so one due later than the last batch's
+        # time was never raised and needs no withdrawal.
+        alerts = _alert_rows(current.where(F.col("alert_at") <= now))
+        alerts = alerts.where(F.col("raised") | (F.col("alert_at") <= before))
+        alerts.write.mode("overwrite").parquet(part("alerts", batch_id))
         touched.unpersist()
 
     query = (
