@@ -3,9 +3,14 @@ analyses, and order-sized data is never gathered into a single partition."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from helpers import D, bag, customers_df, order, orders_df
+from tiffin.operators import churn, delivery, dispatch, merges, outlook, quality, restaurants
 from tiffin.plans import jobs
+from tiffin.sources import tables as t
 
 BATCH_JOBS = [
     jobs.cohort_retention_job,
@@ -44,3 +49,21 @@ def test_order_level_windows_are_not_single_partition(spark, sf0001):
     for job in (jobs.order_sequence_job, jobs.win_backs_job, jobs.cohort_activity_job):
         plan = _plan(job(spark, sf0001))
         assert "SinglePartition" not in plan.split("TakeOrderedAndProject")[-1] or job is jobs.win_backs_job
+
+
+def _orders_meet(df) -> list[str]:
+    """What the rows of each scan by order id meet first: a shuffle, an aggregation or a join."""
+    lines = _plan(df).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet [order_id" in line]
+    return [next(found[0] for line in lines[i::-1] if (found := re.findall("Exchange|Aggregate|Join", line))) for i in scans]
+
+
+SHUFFLED_FIRST = {
+    "merged_orders": lambda o, c, root: merges.merge_order_corrections(o, t.read_order_feed(o.sparkSession, root)),
+}
+
+
+@pytest.mark.parametrize("name", SHUFFLED_FIRST)
+def test_nearly_unique_orders_are_not_summed_up_before_the_shuffle(spark, sf0001, name):
+    df = SHUFFLED_FIRST[name](t.read_orders(spark, sf0001), t.read_customers(spark, sf0001), sf0001)
+    assert set(_orders_meet(df)) == {"Exchange"}
