@@ -61,6 +61,7 @@ def _orders_meet(df) -> list[str]:
 SHUFFLED_FIRST = {
     "merged_orders": lambda o, c, root: merges.merge_order_corrections(o, t.read_order_feed(o.sparkSession, root)),
     "stream_upserts": lambda o, c, root: merges.upsert_orders(o, o.where("order_id < 0")),
+    "revenue_restatement": lambda o, c, root: jobs.revenue_restatement_job(o.sparkSession, root),
 }
 
 
