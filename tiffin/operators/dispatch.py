@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.exprs import DELIVERY_EDGES, LOW_RATING, pct, utc_date
 from tiffin.functions.medians import median_of, ranked_histogram
-from tiffin.operators.base import delivered
+from tiffin.operators.base import dealt_by, delivered
 
 # Orders that take longer than the last edge of the delivery-time buckets are slow.
 SLOW_MINS = DELIVERY_EDGES[-1] + 1
@@ -26,7 +26,8 @@ def delivery_hours(timeline: DataFrame, orders: DataFrame) -> DataFrame:
     rows.  Medians are exact; they come from one row per hour, measure and number of minutes, which
     carries the other counts along.
     """
-    ratings = delivered(orders).groupBy("order_id").agg(F.min("rating").alias("rating"))
+    rated = dealt_by(delivered(orders).select("order_id", "rating"), "order_id")
+    ratings = rated.groupBy("order_id").agg(F.min("rating").alias("rating"))
     timed = timeline.where("total_mins IS NOT NULL").join(ratings, "order_id")
     hour = F.pmod(F.floor(F.unix_micros("placed_at") / 3_600_000_000), F.lit(24)).cast("int")
     measures = F.array(
