@@ -70,3 +70,20 @@ SHUFFLED_FIRST = {
 def test_nearly_unique_orders_are_not_summed_up_before_the_shuffle(spark, sf0001, name):
     df = SHUFFLED_FIRST[name](t.read_orders(spark, sf0001), t.read_customers(spark, sf0001), sf0001)
     assert set(_orders_meet(df)) == {"Exchange"}
+
+
+
+
+def test_orders_of_unknown_customers_are_found_without_a_shuffle(spark, monkeypatch):
+    orders = orders_df(spark, [order(1, 7, D(2024, 1, 1)), order(1, 7, D(2024, 1, 1)), order(2, 8, D(2024, 1, 1)),
+                               order(3, None, D(2024, 1, 1))])
+    customers = customers_df(spark, [(8, "a", "a@example.com", "North", None)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.foreign_key_violations(orders, customers)
+        assert "Exchange hashpartitioning" not in _plan(found)
+        monkeypatch.setattr(quality, "BROADCAST_KEYS", 0)
+        joined = quality.foreign_key_violations(orders, customers)
+        assert bag(found.collect()) == bag(joined.collect()) and [r.order_id for r in joined.collect()] == [1, 1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

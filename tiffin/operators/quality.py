@@ -17,6 +17,10 @@ from tiffin.functions.exprs import (
     exact_ratio,
     fold_text,
 )
+from tiffin.session import materialize
+
+# Missing keys that fit in every executor's memory.
+BROADCAST_KEYS = 2_000_000
 
 EXPECTED_STATUSES = (DELIVERED, CANCELLED, DELAYED)
 
@@ -35,11 +39,14 @@ def foreign_key_violations(
 ) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``key`` matches no ``parent`` row, repeats included.
 
-    A left anti join: adaptive execution broadcasts the parent keys when they are small at run
-    time and falls back to a sort-merge join otherwise.
+    The distinct keys that ``parent`` lacks are found first.  Up to ``BROADCAST_KEYS`` of them are sent
+    to all tasks, so that rows are only read, never shuffled; more are joined as usual.
     """
-    missing = child.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti")
-    return missing.select(*child.columns)
+    rows = child.where(F.col(key).isNotNull())
+    missing = materialize(rows.select(key).distinct().join(parent.select(key), key, "left_anti"))
+    if missing.count() <= BROADCAST_KEYS:
+        missing = F.broadcast(missing)
+    return rows.join(missing, key, "left_semi").select(*child.columns)
 
 
 def table_row_counts(customers: DataFrame, restaurants: DataFrame, orders: DataFrame) -> DataFrame:
