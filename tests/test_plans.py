@@ -73,6 +73,10 @@ def test_nearly_unique_orders_are_not_summed_up_before_the_shuffle(spark, sf0001
     assert set(_orders_meet(df)) == {"Exchange"}
 
 
+def test_customer_days_are_not_summed_up_before_the_shuffle(spark, sf0001):
+    plan = _plan(outlook.ordering_rhythm(t.read_orders(spark, sf0001)))
+    assert re.findall("Exchange|Aggregate", plan)[-1] == "Exchange"
+
 
 
 def test_orders_of_unknown_customers_are_found_without_a_shuffle(spark, monkeypatch):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.exprs import CANCELLED, DEFAULT_AS_OF, DELAYED, DELIVERED, LOW_RATING, as_date
+from tiffin.operators.base import dealt_by
 from tiffin.operators.cohorts import cohort_activity
 from tiffin.operators.dispatch import SLOW_MINS
 from tiffin.operators.lifetimes import SLIPPING_DAYS
@@ -68,9 +69,10 @@ def cohort_retention_forecast(orders: DataFrame, as_of=DEFAULT_AS_OF, months: in
 
 def ordering_rhythm(orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer: delivered days after the first, days from first to last, and from first to ``as_of``."""
-    days = orders.where(
+    rows = orders.where(
         (F.col("order_status") == DELIVERED) & F.col("customer_id").isNotNull() & (F.col("order_date") < as_date(as_of))
-    ).select("customer_id", "order_date").distinct()
+    ).select("customer_id", "order_date")
+    days = dealt_by(rows, "customer_id", "order_date").distinct()
     return days.groupBy("customer_id").agg(
         (F.count("*") - 1).cast("int").alias("repeat_days"),
         F.datediff(F.max("order_date"), F.min("order_date")).alias("active_span"),
