@@ -64,6 +64,7 @@ SHUFFLED_FIRST = {
     "revenue_restatement": lambda o, c, root: jobs.revenue_restatement_job(o.sparkSession, root),
     "delivery_timeline": lambda o, c, root: dispatch.delivery_hours(jobs.delivery_timeline_job(o.sparkSession, root), o),
     "churn_status": lambda o, c, root: churn.churn_status(o, c),
+    "customer_recency": lambda o, c, root: churn.customer_recency(o),
 }
 
 
