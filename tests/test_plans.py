@@ -65,6 +65,7 @@ SHUFFLED_FIRST = {
     "delivery_timeline": lambda o, c, root: dispatch.delivery_hours(jobs.delivery_timeline_job(o.sparkSession, root), o),
     "churn_status": lambda o, c, root: churn.churn_status(o, c),
     "customer_recency": lambda o, c, root: churn.customer_recency(o),
+    "order_area_at_time": lambda o, c, root: jobs.order_area_at_time_job(o.sparkSession, root),
 }
 
 

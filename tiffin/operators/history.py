@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.exprs import utc_date
+from tiffin.operators.base import distinct_orders
 from tiffin.schemas import CUSTOMER_COLUMNS
 from tiffin.sources import feeds
 
@@ -48,7 +49,7 @@ def order_area_at_time(orders: DataFrame, history: DataFrame) -> DataFrame:
     version before it.  No join pairs a customer's orders with all versions, and a customer with very
     many orders has one row per day there.
     """
-    rows = orders.select("order_id", "customer_id", "order_date").distinct()
+    rows = distinct_orders(orders, "customer_id", "order_date")
     rows = rows.withColumn("_day", F.struct("customer_id", "order_date"))
     days = rows.select("customer_id", F.col("order_date").alias("day"), F.lit(True).alias("ordered")).distinct()
     versions = history.select(
