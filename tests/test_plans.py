@@ -80,6 +80,12 @@ def test_customer_days_are_not_summed_up_before_the_shuffle(spark, sf0001):
     assert re.findall("Exchange|Aggregate", plan)[-1] == "Exchange"
 
 
+def test_restaurant_orders_are_shuffled_once(spark, sf0001):
+    plan = _plan(restaurants.restaurant_stats(t.read_orders(spark, sf0001)))
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan)) == [
+        "restaurant_name, cuisine_type", "restaurant_name, cuisine_type, customer_id"
+    ]
+
 
 def test_orders_of_unknown_customers_are_found_without_a_shuffle(spark, monkeypatch):
     orders = orders_df(spark, [order(1, 7, D(2024, 1, 1)), order(1, 7, D(2024, 1, 1)), order(2, 8, D(2024, 1, 1)),
