@@ -60,6 +60,7 @@ def _orders_meet(df) -> list[str]:
 
 SHUFFLED_FIRST = {
     "merged_orders": lambda o, c, root: merges.merge_order_corrections(o, t.read_order_feed(o.sparkSession, root)),
+    "updated_profile": lambda o, c, root: churn.customer_recency(merges.upsert_orders(o, o.limit(9))),
     "stream_upserts": lambda o, c, root: merges.upsert_orders(o, o.where("order_id < 0")),
     "revenue_restatement": lambda o, c, root: jobs.revenue_restatement_job(o.sparkSession, root),
     "delivery_timeline": lambda o, c, root: dispatch.delivery_hours(jobs.delivery_timeline_job(o.sparkSession, root), o),
