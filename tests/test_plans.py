@@ -64,6 +64,7 @@ SHUFFLED_FIRST = {
     "stream_upserts": lambda o, c, root: merges.upsert_orders(o, o.where("order_id < 0")),
     "revenue_restatement": lambda o, c, root: jobs.revenue_restatement_job(o.sparkSession, root),
     "delivery_timeline": lambda o, c, root: dispatch.delivery_hours(jobs.delivery_timeline_job(o.sparkSession, root), o),
+    "restaurant_report": lambda o, c, root: delivery.delivery_rating_buckets(o),
     "churn_status": lambda o, c, root: churn.churn_status(o, c),
     "customer_recency": lambda o, c, root: churn.customer_recency(o),
     "order_area_at_time": lambda o, c, root: jobs.order_area_at_time_job(o.sparkSession, root),
