@@ -8,7 +8,7 @@ import re
 import pytest
 
 from helpers import D, bag, customers_df, order, orders_df
-from tiffin.operators import churn, delivery, dispatch, merges, outlook, quality, restaurants
+from tiffin.operators import churn, delivery, dispatch, merges, outlook, quality, restaurants, rfm
 from tiffin.plans import jobs
 from tiffin.sources import tables as t
 
@@ -82,6 +82,23 @@ def test_customer_days_are_not_summed_up_before_the_shuffle(spark, sf0001):
     assert re.findall("Exchange|Aggregate", plan)[-1] == "Exchange"
 
 
+def test_profile_passes_over_delivered_orders_once(spark, sf0001):
+    # The one pass is materialised for the scores, so the plan of the profile has none left.
+    profile = jobs.customer_retention_profile(t.read_orders(spark, sf0001), t.read_customers(spark, sf0001))
+    assert "order_status" not in _plan(profile)
+
+
+def test_valued_recency_counts_an_order_with_two_values_once(spark):
+    day = D(2024, 12, 1)
+    orders = orders_df(spark, [order(1, 7, day, value="10.00"), order(1, 7, day, value="10.00"), order(1, 7, day, value="12.50"),
+                               order(2, 7, None, value=None), order(2, 7, None, value="1.00"), order(3, None, day)])
+    valued = churn.customer_recency(orders, valued=True)
+    assert bag(valued.select(*churn.customer_recency(orders).columns).collect()) == bag(churn.customer_recency(orders).collect())
+    metrics = valued.select("customer_id", "days_since_last_order", "frequency", "monetary")
+    assert bag(metrics.collect()) == bag(rfm.rfm_metrics(orders).collect())
+    assert {r.customer_id: (r.total_orders, r.frequency) for r in valued.collect()} == {7: (2, 4), None: (1, 1)}
+
+
 def test_restaurant_orders_are_shuffled_once(spark, sf0001):
     plan = _plan(restaurants.restaurant_stats(t.read_orders(spark, sf0001)))
     assert re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan)) == [
